@@ -1,13 +1,16 @@
-"""DuckDB SQL stating what a query returns, kept as ``<query>.sql`` files
-beside the plan modules.  The SQL runs over the input tables registered as
-views under their names; tests compare each query with it."""
+"""DuckDB SQL stating what each query returns, run over the input tables
+registered as views under their names.  The statements live beside the plan
+modules (``*_sql.py``); tests compare each query with its statement."""
 
 from __future__ import annotations
 
-from pathlib import Path
+from valora.plans import quotes_sql
 
-HERE = Path(__file__).parent
+SQL_MODULES = [quotes_sql]
 
 
 def oracle_queries() -> dict[str, str]:
-    return {p.stem: p.read_text() for p in sorted(HERE.glob("*.sql"))}
+    out: dict[str, str] = {}
+    for module in SQL_MODULES:
+        out.update(module.SQL)
+    return out
