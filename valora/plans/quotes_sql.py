@@ -82,17 +82,17 @@ p AS (
   FROM quote_lines q, d),
 pq AS (SELECT *, (value_date IS NULL OR curve_id IS NULL OR tenor IS NULL OR value IS NULL) AS bad FROM p),
 fk AS (
-  SELECT file_name, bool_or(is_target) AS is_target, bool_or(is_batch) AS is_batch, value_date, curve_id, tenor,
+  SELECT is_batch, file_name, value_date, curve_id, tenor,
          bool_or(bad) AS any_bad, min(value) AS vmin, max(value) AS vmax, max(received_at) AS received_at
-  FROM pq GROUP BY file_name, value_date, curve_id, tenor),
+  FROM pq WHERE is_target OR is_batch GROUP BY is_batch, file_name, value_date, curve_id, tenor),
 acc AS (
-  SELECT file_name FROM fk GROUP BY file_name
+  SELECT is_batch, file_name FROM fk GROUP BY is_batch, file_name
   HAVING NOT bool_or(any_bad) AND NOT bool_or(coalesce(vmin <> vmax, false))),
 ranked AS (
   SELECT is_batch, value_date, curve_id AS swap_id, tenor, vmin AS value, received_at,
          row_number() OVER (PARTITION BY is_batch, value_date, curve_id, tenor
                             ORDER BY received_at DESC, file_name DESC) AS rn
-  FROM fk WHERE file_name IN (SELECT file_name FROM acc) AND (is_target OR is_batch)),
+  FROM fk WHERE (is_batch, file_name) IN (SELECT (is_batch, file_name) FROM acc)),
 t AS (SELECT * FROM ranked WHERE rn = 1 AND NOT is_batch),
 b AS (SELECT * FROM ranked WHERE rn = 1 AND is_batch)
 SELECT value_date, swap_id, tenor, 1 AS settlement_freq, value, received_at AS last_updated FROM b
