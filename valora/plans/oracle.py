@@ -4,9 +4,9 @@ modules (``*_sql.py``); tests compare each query with its statement."""
 
 from __future__ import annotations
 
-from valora.plans import contracts_sql, curves_sql, quotes_sql
+from valora.plans import contracts_sql, curves_sql, ledger_sql, quotes_sql, sheets_sql
 
-SQL_MODULES = [quotes_sql, contracts_sql, curves_sql]
+SQL_MODULES = [quotes_sql, contracts_sql, curves_sql, sheets_sql, ledger_sql]
 
 
 def oracle_queries() -> dict[str, str]:
