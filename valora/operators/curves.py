@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from valora.functions import smith_wilson as sw
 from valora.operators.common import broadcast_if_small, dense_ids
 from valora.operators.quotes import liquid_tenors
+from valora.session import ship_package
 
 PUBLISHED_PREFIX = "EIOPA_"
 HORIZON_MONTHS = 1800
@@ -84,82 +85,92 @@ CALIBRATED = T.StructType([
 
 
 def _calibrate_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Calibrate alpha for a batch of curves; curves sharing cash-flow dates
+    and tenor count are bisected together with stacked solves."""
     for pdf in batches:
-        alphas, status = [], []
-        for row in pdf.itertuples(index=False):
+        alphas = np.full(len(pdf), np.nan)
+        status = np.full(len(pdf), "NO_TENORS", dtype=object)
+        groups: dict = {}
+        for i, row in enumerate(pdf.itertuples(index=False)):
             mats = np.asarray(row.par_maturities, dtype=float)
             if mats.size == 0:
-                alphas.append(None)
-                status.append("NO_TENORS")
                 continue
             r = np.asarray(row.par_rates, dtype=float) - row.cra_bps / 10_000.0
             u, c = sw.cash_flows(mats, r, row.coupon_freq)
-            a = sw.calibrate_alpha(u, c, np.log1p(row.ufr_pct / 100.0), float(row.llp + row.convergence))
-            alphas.append(a)
-            status.append("OK" if a is not None else "NO_ALPHA")
+            key = (u.size, float(u[0]), mats.size)
+            groups.setdefault(key, (u, []))[1].append(
+                (i, c, np.log1p(row.ufr_pct / 100.0), float(row.llp + row.convergence)))
+        for u, members in groups.values():
+            idx = np.array([m[0] for m in members])
+            a = sw.calibrate_alpha_batch(u, np.stack([m[1] for m in members]), np.array([m[2] for m in members]),
+                                         np.array([m[3] for m in members]))
+            alphas[idx] = a
+            status[idx] = np.where(np.isnan(a), "NO_ALPHA", "OK")
         yield pd.DataFrame({"value_date": pdf["value_date"], "swap_id": pdf["swap_id"],
-                            "alpha": pd.array(alphas, dtype="Float64"), "status": status})
+                            "alpha": pd.array(np.where(np.isnan(alphas), None, alphas), dtype="Float64"),
+                            "status": status.astype(str)})
 
 
 def calibrate(inputs: DataFrame, settings: DataFrame) -> DataFrame:
     """Per pending curve: the calibrated alpha (NULL with a status when none)."""
     cols = ["value_date", "swap_id", "par_rates", "par_maturities", *DEFAULTS]
+    ship_package(inputs.sparkSession)
     return _spread(with_parameters(inputs, settings)).select(*cols).mapInPandas(_calibrate_batches, CALIBRATED)
 
 
 def _evaluate_batches(horizon: int):
-    months = np.arange(horizon + 1)
+    months = np.arange(horizon + 1, dtype=np.int32)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            prices, spots, status = [], [], []
+            keys, prices, spots = [], [], []
             for row in pdf.itertuples(index=False):
-                alpha = None if pd.isna(row.alpha) else float(row.alpha)
-                if alpha is None:
-                    prices.append(None)
-                    spots.append(None)
-                    status.append("NO_ALPHA")
+                if pd.isna(row.alpha):
                     continue
-                _, p, s, st = sw.fit_curve(row.par_maturities, row.par_rates, alpha, row.ufr_pct, row.cra_bps,
-                                           row.llp, row.convergence, row.coupon_freq, months)
+                _, p, s, st = sw.fit_curve(row.par_maturities, row.par_rates, float(row.alpha), row.ufr_pct,
+                                           row.cra_bps, row.llp, row.convergence, row.coupon_freq, months)
+                if p is None:
+                    continue
+                keys.append(np.full(months.size, row.curve_key, dtype=np.int64))
                 prices.append(p)
                 spots.append(s)
-                status.append(st)
-            out = pdf[["value_date", "swap_id", "alpha"]].copy()
-            out["status"] = status
-            out["price"] = prices
-            out["spot"] = spots
-            yield out
+            if not keys:
+                continue
+            n = len(keys)
+            yield pd.DataFrame({"curve_key": np.concatenate(keys), "month": np.tile(months, n),
+                                "spot": np.concatenate(spots), "price": np.concatenate(prices)})
     return run
 
 
 EVALUATED = T.StructType([
-    T.StructField("value_date", T.DateType()), T.StructField("swap_id", T.StringType()),
-    T.StructField("alpha", T.DoubleType()), T.StructField("status", T.StringType()),
-    T.StructField("price", T.ArrayType(T.DoubleType())), T.StructField("spot", T.ArrayType(T.DoubleType()))])
-
-
-def evaluate(inputs_with_alpha: DataFrame, settings: DataFrame, horizon: int = HORIZON_MONTHS) -> DataFrame:
-    """Per curve the discount prices and spots on months 0..horizon, as
-    arrays (NULL when the system is singular)."""
-    cols = ["value_date", "swap_id", "alpha", "par_rates", "par_maturities", *DEFAULTS]
+    T.StructField("curve_key", T.LongType()), T.StructField("month", T.IntegerType()),
+    T.StructField("spot", T.DoubleType()), T.StructField("price", T.DoubleType())])
+
+
+def evaluate(inputs_with_alpha: DataFrame, settings: DataFrame, key: str,
+             horizon: int = HORIZON_MONTHS) -> DataFrame:
+    """Discount prices and spots on months 0..horizon, one row per curve and
+    month, keyed by the integer column ``key`` of the input.  NumPy emits flat
+    columns, so the Arrow transfer carries plain numbers.  Curves whose
+    system is singular give no rows; the spot at month 0 is NULL."""
+    cols = [F.col(key).cast("bigint").alias("curve_key"), "alpha", "par_rates", "par_maturities", *DEFAULTS]
+    ship_package(inputs_with_alpha.sparkSession)
     prepared = _spread(with_parameters(inputs_with_alpha, settings)).select(*cols)
-    return prepared.mapInPandas(_evaluate_batches(horizon), EVALUATED)
-
-
-def grid_points(evaluated: DataFrame, keys: list[str]) -> DataFrame:
-    """Explode per-curve arrays into (keys..., month, spot, price) rows."""
-    z = F.arrays_zip(F.col("price").alias("price"), F.col("spot").alias("spot"))
-    rows = evaluated.where(F.col("price").isNotNull()).select(*keys, F.posexplode(z).alias("month", "pt"))
-    spot = F.col("pt.spot")
-    return rows.select(*keys, F.col("month").cast("int").alias("month"),
-                       F.when(~F.isnan(spot), spot).alias("spot"), F.col("pt.price").alias("price"))
+    out = prepared.mapInPandas(_evaluate_batches(horizon), EVALUATED)
+    spot = F.col("spot")
+    return out.select(F.col("curve_key").alias(key), "month", F.when(~F.isnan(spot), spot).alias("spot"), "price")
 
 
 def fit_given_alpha(inputs: DataFrame, settings: DataFrame, alpha: float = 0.1,
                     horizon: int = HORIZON_MONTHS) -> DataFrame:
-    ev = evaluate(inputs.withColumn("alpha", F.lit(float(alpha))), settings, horizon)
-    return grid_points(ev, ["value_date", "swap_id"])
+    """Spot and price on the monthly grid for every curve with a fixed alpha.
+
+    Curves get a temporary integer key (checkpointed, one row per curve) so
+    the grid rows carry a number instead of the (date, id) strings."""
+    keyed = inputs.withColumn("curve_key", F.monotonically_increasing_id()).checkpoint(eager=True)
+    pts = evaluate(keyed.withColumn("alpha", F.lit(float(alpha))), settings, "curve_key", horizon)
+    keys = keyed.select("curve_key", "value_date", "swap_id")
+    return pts.join(keys, "curve_key").select("value_date", "swap_id", "month", "spot", "price")
 
 
 def build_curves(inputs: DataFrame, settings: DataFrame, stored_headers: DataFrame, run_date,
@@ -178,9 +189,7 @@ def build_curves(inputs: DataFrame, settings: DataFrame, stored_headers: DataFra
         "projection_id", "value_date", "swap_id", F.col("alpha").cast("decimal(20,12)").alias("alpha"),
         F.to_json(F.struct("par_rates", "par_maturities")).alias("request_parameters"),
         F.lit(run_date).cast("date").alias("last_updated"), F.lit(None).cast("string").alias("verified_by"))
-    ev = evaluate(fitted, settings, horizon).join(ids.select("value_date", "swap_id", "projection_id"),
-                                                   ["value_date", "swap_id"])
-    pts = grid_points(ev, ["projection_id"])
+    pts = evaluate(fitted, settings, "projection_id", horizon)
     points = pts.select(
         "projection_id", "month", (F.col("month") / F.lit(12.0)).alias("maturity"),
         F.col("spot").cast("decimal(20,12)").alias("spot_value"), F.col("price").cast("decimal(20,12)").alias("price"))

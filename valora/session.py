@@ -3,6 +3,7 @@ folder where jobs keep their tables and checkpoints."""
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -52,3 +53,25 @@ def checkpoint_root(spark: SparkSession) -> str:
         spark.conf.set(CHECKPOINT_KEY, root)
     spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (the equivalent of
+    ``spark-submit --py-files``), once per application."""
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    import zipfile
+    from pathlib import Path
+
+    root = Path(__file__).parent
+    fd, path = tempfile.mkstemp(prefix="valora-", suffix=".zip")
+    with os.fdopen(fd, "wb") as fh, zipfile.ZipFile(fh, "w") as zf:
+        for f in sorted(root.rglob("*.py")):
+            zf.write(f, f.relative_to(root.parent).as_posix())
+    sc.addPyFile(path)
+    _SHIPPED.add(app)
