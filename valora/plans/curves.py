@@ -23,7 +23,8 @@ def build_pending(keyed: DataFrame, settings: DataFrame, store: TableStore, seed
     stored_h = store.read("curve_headers", seed_headers)
     stored_p = store.read("curve_points", seed_points)
     pending = CV.pending_pairs(keyed, stored_h)
-    inputs_ = CV.curve_inputs(keyed, pending, settings)
+    # One small row per pending curve; cut here so the keyed quotes are built once.
+    inputs_ = CV.curve_inputs(keyed, pending, settings).checkpoint(eager=True)
     headers, points = CV.build_curves(inputs_, settings, stored_h, run_date)
     headers = headers.checkpoint(eager=True)
     store.write("curve_points", stored_p.unionByName(points.join(headers.select("projection_id"),
