@@ -25,18 +25,22 @@ class TableStore:
         p = self._Path(path)
         return p.getFileSystem(self._conf), p
 
-    def versions(self, table: str) -> list[int]:
+    def _folders(self, table: str) -> list[tuple[int, bool]]:
+        """(version, committed) of every version folder of ``table``."""
         fs, p = self._fs(f"{self.root}/{table}")
         if not fs.exists(p):
             return []
         found = []
         for status in fs.listStatus(p):
             name = status.getPath().getName()
-            if name.startswith("v") and name[1:].isdigit() and fs.exists(
-                    self._Path(status.getPath(), "_SUCCESS")):
-                found.append(int(name[1:]))
+            if name.startswith("v") and name[1:].isdigit():
+                found.append((int(name[1:]), fs.exists(self._Path(status.getPath(), "_SUCCESS"))))
         return sorted(found)
 
+    def versions(self, table: str) -> list[int]:
+        """Committed versions, oldest first."""
+        return [v for v, committed in self._folders(table) if committed]
+
     def path(self, table: str, version: int) -> str:
         return f"{self.root}/{table}/v{version:06d}"
 
@@ -50,9 +54,15 @@ class TableStore:
         return self.spark.read.parquet(self.path(table, v[-1]))
 
     def write(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as the next version of ``table`` and return it read back."""
-        v = self.versions(table)
-        nxt = (v[-1] + 1) if v else 1
+        """Write ``df`` as the next version of ``table`` and return it read back.
+
+        A version becomes visible only once Spark's commit marker exists, so
+        a job that dies mid-write (or loses executors beyond retry) leaves
+        the previous version current and can simply be rerun."""
+        # Number past every folder, committed or not: a write that died half-way
+        # leaves a folder without a commit marker that readers ignore.
+        folders = self._folders(table)
+        nxt = (folders[-1][0] + 1) if folders else 1
         path = self.path(table, nxt)
         writer = df.write.mode("errorifexists")
         if partition_by:
