@@ -66,3 +66,53 @@ def test_expired_and_unknown_contracts_give_no_cashflows(spark):
         F.min("month").alias("first"), F.max("month").alias("last"), F.count(F.lit(1)).alias("n")).collect()
     got = {r.contract_no: (r.first, r.last, r.n) for r in flows}
     assert got == {1: (180, 479, 300), 2: (0, 119, 120)}
+
+
+def test_retry_after_interrupted_curve_build(spark):
+    from valora.operators import quotes as Q
+    from valora.plans.curves import build_pending
+
+    inp = inputs(spark, data_dir("sf0.001"))
+    keyed = Q.keyed_quotes(inp.quote_lines)
+    store = fresh_store(spark, "test-retry")
+    run_date = F.lit("2025-01-01").cast("date")
+    first = build_pending(keyed, inp.curve_settings, store, inp.curve_headers, inp.curve_points, run_date)
+    n_new = first.count()
+    # simulate a run that wrote points and died before its headers
+    store.write("curve_headers", inp.curve_headers)
+    again = build_pending(keyed, inp.curve_settings, store, inp.curve_headers, inp.curve_points, run_date)
+    assert again.count() == n_new
+    points = store.read("curve_points")
+    assert points.groupBy("projection_id", "maturity").count().where("count > 1").count() == 0
+    heads = store.read("curve_headers")
+    assert points.join(heads, "projection_id", "left_anti").count() == 0
+
+
+def test_rereading_sheets_changes_nothing(spark):
+    from valora.plans.published import ingest_sheet_lines
+
+    inp = inputs(spark, data_dir("sf0.001"))
+    store = fresh_store(spark, "test-sheets")
+    day = F.lit("2025-01-01").cast("date")
+    first = _rows(ingest_sheet_lines(inp.sheet_lines, store, inp.curve_headers, inp.curve_points, day))
+    heads1, pts1 = _rows(store.read("curve_headers")), _rows(store.read("curve_points"))
+    second = _rows(ingest_sheet_lines(inp.sheet_lines, store, inp.curve_headers, inp.curve_points, day))
+    assert first == second
+    assert heads1 == _rows(store.read("curve_headers")) and pts1 == _rows(store.read("curve_points"))
+
+
+def test_reconcile_writes_only_paired_curves(spark):
+    from valora.plans.reconcile import reconcile_store
+
+    inp = inputs(spark, data_dir("odd"))
+    store = fresh_store(spark, "test-reconcile")
+    verdicts = {r.fitted_id: r.verdict for r in
+                reconcile_store(store, inp.curve_headers, inp.curve_points, inp.curve_settings).collect()}
+    before = {r.projection_id: r.verified_by for r in inp.curve_headers.collect()}
+    after = {r.projection_id: r.verified_by for r in store.read("curve_headers").collect()}
+    for pid, status in after.items():
+        if verdicts.get(pid) in ("PASSED", "FAILED"):
+            assert status == verdicts[pid]
+        else:
+            assert status == before[pid]
+    assert store.read("curve_points").count() == inp.curve_points.count()

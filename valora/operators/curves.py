@@ -242,6 +242,12 @@ def orphan_curve_points(headers: DataFrame, points: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("n_points"), F.max("month").alias("max_month"))
 
 
+def remove_orphan_points(headers: DataFrame, points: DataFrame) -> DataFrame:
+    """Points whose header exists.  An interrupted write leaves points without
+    a header; their ids would be handed out again, so they go before a retry."""
+    return points.join(headers.select("projection_id"), "projection_id", "left_semi")
+
+
 def curve_key_violations(headers: DataFrame, points: DataFrame) -> DataFrame:
     rep = points.groupBy("projection_id", "maturity").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     rep = rep.select(F.lit("point_repeat").alias("kind"), "projection_id", "maturity", F.col("n").cast("bigint"))

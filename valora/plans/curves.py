@@ -27,8 +27,9 @@ def build_pending(keyed: DataFrame, settings: DataFrame, store: TableStore, seed
     inputs_ = CV.curve_inputs(keyed, pending, settings).checkpoint(eager=True)
     headers, points = CV.build_curves(inputs_, settings, stored_h, run_date)
     headers = headers.checkpoint(eager=True)
-    store.write("curve_points", stored_p.unionByName(points.join(headers.select("projection_id"),
-                                                                 "projection_id", "left_semi")))
+    kept = CV.remove_orphan_points(stored_h, stored_p)
+    store.write("curve_points", kept.unionByName(points.join(headers.select("projection_id"),
+                                                             "projection_id", "left_semi")))
     store.write("curve_headers", stored_h.unionByName(headers))
     return store.read("curve_headers").join(headers.select("projection_id"), "projection_id", "left_semi")
 
