@@ -19,12 +19,12 @@ def ingest_contract_lines(lines: DataFrame, store: TableStore) -> DataFrame:
     fk = C.contract_file_keys(lines).checkpoint(eager=True)
     status = C.contract_file_status(fk).checkpoint(eager=True)
     rejected = status.where(~F.col("accepted")).select("file_name")
-    rejects = C.contract_file_rejects(lines.join(rejected, "file_name", "left_semi"))
+    quarantined = store.write("contract_quarantine", lines.join(rejected, "file_name", "left_semi"))
+    rejects = C.contract_file_rejects(quarantined)
     old_rejects = store.read("contract_rejects")
     if old_rejects is not None:
         rejects = old_rejects.unionByName(rejects).dropDuplicates(["file_name"])
     store.write("contract_rejects", rejects)
-    store.write("contract_quarantine", lines.join(rejected, "file_name", "left_semi"))
     batch = C.keyed_from_file_keys(fk, status, with_source=True)
     old = store.read("contracts")
     merged = batch if old is None else C.merge_keyed_contracts(old, batch)

@@ -21,13 +21,15 @@ def ingest_quote_lines(lines: DataFrame, store: TableStore) -> DataFrame:
     parsed = Q.parse_quote_lines(lines)
     fk = Q.quote_file_keys(parsed).checkpoint(eager=True)
     status = Q.quote_file_status(fk).checkpoint(eager=True)
-    rejected = status.where(~F.col("accepted"))
-    rejects = Q.quote_file_rejects(lines.join(rejected.select("file_name"), "file_name", "left_semi"))
+    rejected = status.where(~F.col("accepted")).select("file_name")
+    # Quarantine the rejected files' lines first; their reasons come from that
+    # (small) copy instead of another pass over the whole batch.
+    quarantined = store.write("quote_quarantine", lines.join(rejected, "file_name", "left_semi"))
+    rejects = Q.quote_file_rejects(quarantined)
     old_rejects = store.read("quote_rejects")
     if old_rejects is not None:
         rejects = old_rejects.unionByName(rejects).dropDuplicates(["file_name"])
     store.write("quote_rejects", rejects)
-    store.write("quote_quarantine", lines.join(rejected.select("file_name"), "file_name", "left_semi"))
     batch = Q.keyed_from_file_keys(fk, status, with_source=True)
     old = store.read("quotes")
     merged = batch if old is None else Q.merge_keyed_quotes(old, batch)
