@@ -21,7 +21,9 @@ COLUMNS = KEY + ATTRS
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    return lines.dropDuplicates(["file_name", "line_no"])
+    """One row per (file_name, line_no).  Rows equal in those two columns are
+    whole copies, so a plain distinct (a hash aggregate) removes them."""
+    return lines.distinct()
 
 
 def _null_key():

@@ -22,8 +22,9 @@ DEFAULT_TENORS = [2, 3, 5, 10]
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per (file_name, line_no); repeated copies of a line count once."""
-    return lines.dropDuplicates(["file_name", "line_no"])
+    """One row per (file_name, line_no).  Rows equal in those two columns are
+    whole copies, so a plain distinct (a hash aggregate) removes them."""
+    return lines.distinct()
 
 
 def parse_quote_lines(lines: DataFrame) -> DataFrame:
@@ -133,8 +134,9 @@ def parse_tickers(lines: DataFrame) -> DataFrame:
 
 def late_quote_lines(lines: DataFrame, days: int = 7) -> DataFrame:
     lag = F.datediff(F.to_date("received_at"), F.col("value_date"))
-    return (distinct_lines(lines).where(F.col("value_date").isNotNull() & (lag > days))
-            .select("file_name", "line_no", "value_date", "identifier", lag.cast("int").alias("lag_days")))
+    late = lines.where(F.col("value_date").isNotNull() & (lag > days))
+    return distinct_lines(late.select("file_name", "line_no", "value_date", "identifier",
+                                      lag.cast("int").alias("lag_days")))
 
 
 def arrival_day(col: str = "received_at") -> Column:
