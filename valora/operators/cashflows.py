@@ -100,3 +100,15 @@ def survival_table(bases: DataFrame, max_age: int = 120, max_year: int = 60) ->
     grid = grid.select("*", F.explode(F.sequence(F.lit(0), F.lit(max_year))).alias("year"))
     s = survival(F.col("a"), F.col("b"), F.col("c"), F.col("age").cast("double"), F.col("year").cast("double"))
     return grid.select("table_code", "sex", "age", "year", s.alias("survival"))
+
+
+def benefit_movements(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Per contract, total projected benefits under two snapshots' cashflows and
+    the movement between them; contracts in only one snapshot count 0 in the other."""
+    o = old.groupBy("contract_no").agg(F.sum("benefit").alias("old_total"))
+    n = new.groupBy("contract_no").agg(F.sum("benefit").alias("new_total"))
+    j = o.join(n, "contract_no", "full")
+    old_t = F.coalesce(F.col("old_total"), F.lit(0.0))
+    new_t = F.coalesce(F.col("new_total"), F.lit(0.0))
+    return j.select("contract_no", old_t.alias("old_total"), new_t.alias("new_total"),
+                    (new_t - old_t).alias("movement"))

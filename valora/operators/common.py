@@ -64,8 +64,3 @@ def dense_ids(df: DataFrame, order: list[str], first_id: Column, id_col: str = "
                 .withColumn(id_col, (first_id + F.coalesce(F.col("_off"), F.lit(0)) + F.col("_local") - 1)
                             .cast("bigint")))
     return numbered.drop("_part", "_local", "_off")
-
-
-def scalar(df: DataFrame) -> Column:
-    """A one-row, one-column DataFrame as a scalar subquery column (no collect)."""
-    return df.scalar()

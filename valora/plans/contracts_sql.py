@@ -20,29 +20,30 @@ keyed AS (
   FROM ranked WHERE rn = 1),
 latest AS (SELECT * FROM keyed WHERE value_date = (SELECT max(value_date) FROM keyed))"""
 
-# Cashflows of the latest snapshot (deferred temporary annuity, Gompertz-Makeham survival).
-CASHFLOWS = KEYED_CONTRACTS + """,
-bases AS (SELECT DISTINCT ON (table_code, sex) * FROM mortality_bases),
-shaped AS (
+# Cashflows of one snapshot (deferred temporary annuity, Gompertz-Makeham survival):
+# {snapshot} names the CTE holding the contracts, {tag} suffixes the CTE names.
+FLOWS_TEMPLATE = """
+bases{tag} AS (SELECT DISTINCT ON (table_code, sex) * FROM mortality_bases),
+shaped{tag} AS (
   SELECT l.contract_no, l.value_date, l.table_code, l.sex, l.guarantee, b.a, b.b, b.c,
          (year(l.value_date) - year(l.birth_date)) * 12 + month(l.value_date) - month(l.birth_date)
            - CASE WHEN day(l.value_date) < day(l.birth_date)
                    AND NOT (l.value_date = last_day(l.value_date) AND l.birth_date = last_day(l.birth_date))
                   THEN 1 ELSE 0 END AS age,
          CAST(trunc(l.vesting_age) AS INTEGER) AS z, l.pay_period
-  FROM {snapshot} l JOIN bases b ON b.table_code = l.table_code AND b.sex = l.sex
+  FROM {snapshot} l JOIN bases{tag} b ON b.table_code = l.table_code AND b.sex = l.sex
   WHERE l.contract_no IS NOT NULL AND l.value_date IS NOT NULL AND l.birth_date IS NOT NULL
     AND l.vesting_age IS NOT NULL AND l.guarantee IS NOT NULL AND l.pay_period IS NOT NULL),
-months AS (
+months{tag} AS (
   SELECT *, unnest(generate_series(greatest(0, 12 * z - age), 12 * (z + pay_period) - age - 1)) AS month
-  FROM shaped WHERE 12 * (z + pay_period) - age - 1 >= greatest(0, 12 * z - age)),
-flows AS (
+  FROM shaped{tag} WHERE 12 * (z + pay_period) - age - 1 >= greatest(0, 12 * z - age)),
+flows{tag} AS (
   SELECT contract_no, value_date, table_code, sex, CAST(month AS INTEGER) AS month,
          CAST(guarantee AS DOUBLE) * exp(-a * (month / 12.0) - (b / c) * exp(c * (age / 12.0))
                                          * (exp(c * (month / 12.0)) - 1.0)) AS benefit
-  FROM months)"""
+  FROM months{tag})"""
 
-LATEST_CASHFLOWS = CASHFLOWS.replace("{snapshot}", "latest")
+LATEST_CASHFLOWS = KEYED_CONTRACTS + "," + FLOWS_TEMPLATE.format(snapshot="latest", tag="")
 
 INGEST_CONTRACTS = "WITH " + KEYED_CONTRACTS + "\nSELECT * FROM keyed"
 
@@ -161,6 +162,17 @@ SELECT table_code, sex, CAST(age AS INTEGER) AS age, CAST(year AS INTEGER) AS ye
        exp(-a * year - (b / c) * exp(c * age) * (exp(c * year) - 1.0)) AS survival
 FROM bases, range(0, 121) t1(age), range(0, 61) t2(year)"""
 
+CASHFLOW_CHANGES_BETWEEN_SNAPSHOTS = "WITH " + KEYED_CONTRACTS + """,
+prev AS (SELECT * FROM keyed WHERE value_date = (SELECT max(value_date) FROM keyed
+                                                 WHERE value_date < (SELECT max(value_date) FROM keyed))),""" + \
+    FLOWS_TEMPLATE.format(snapshot="latest", tag="_new") + "," + FLOWS_TEMPLATE.format(snapshot="prev", tag="_old") + """,
+o AS (SELECT contract_no, sum(benefit) AS t FROM flows_old GROUP BY contract_no),
+n AS (SELECT contract_no, sum(benefit) AS t FROM flows_new GROUP BY contract_no)
+SELECT coalesce(o.contract_no, n.contract_no) AS contract_no, coalesce(o.t, 0.0) AS old_total,
+       coalesce(n.t, 0.0) AS new_total, coalesce(n.t, 0.0) - coalesce(o.t, 0.0) AS movement
+FROM o FULL OUTER JOIN n ON o.contract_no = n.contract_no
+WHERE EXISTS (SELECT 1 FROM prev)"""
+
 SQL = {
     "ingest_contracts": INGEST_CONTRACTS,
     "stream_contracts": INGEST_CONTRACTS,
@@ -181,4 +193,5 @@ SQL = {
     "cashflow_totals_by_basis": CASHFLOW_TOTALS_BY_BASIS,
     "portfolio_present_value": PORTFOLIO_PRESENT_VALUE,
     "contract_survival": CONTRACT_SURVIVAL,
+    "cashflow_changes_between_snapshots": CASHFLOW_CHANGES_BETWEEN_SNAPSHOTS,
 }
