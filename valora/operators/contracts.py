@@ -65,10 +65,12 @@ def keyed_contracts(lines: DataFrame, with_source: bool = False) -> DataFrame:
 
 def merge_keyed_contracts(target: DataFrame, batch: DataFrame) -> DataFrame:
     """Order-independent, idempotent last-wins merge of two keyed tables that
-    carry ``last_updated`` and ``source_file``."""
+    carry ``last_updated`` and ``source_file``; only the batch's keys are re-ranked."""
     cols = COLUMNS + ["last_updated", "source_file"]
-    both = target.select(*cols).unionByName(batch.select(*cols))
-    return last_wins(both, KEY, ["last_updated", "source_file"], ATTRS).select(*cols)
+    touched = batch.select(*KEY).distinct()
+    untouched = target.select(*cols).join(touched, KEY, "left_anti")
+    contested = target.select(*cols).join(touched, KEY, "left_semi").unionByName(batch.select(*cols))
+    return untouched.unionByName(last_wins(contested, KEY, ["last_updated", "source_file"], ATTRS).select(*cols))
 
 
 def contract_file_rejects(lines: DataFrame) -> DataFrame:

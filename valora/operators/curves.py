@@ -118,9 +118,18 @@ def calibrate(inputs: DataFrame, settings: DataFrame) -> DataFrame:
     return _spread(with_parameters(inputs, settings)).select(*cols).mapInPandas(_calibrate_batches, CALIBRATED)
 
 
+# Curves per emitted frame: bounds each Arrow batch to about 1.8 M grid rows (~60 MB).
+CURVES_PER_FRAME = 1024
+
+
 def _evaluate_batches(horizon: int):
     months = np.arange(horizon + 1, dtype=np.int32)
 
+    def frame(keys, prices, spots) -> pd.DataFrame:
+        return pd.DataFrame({"curve_key": np.repeat(np.asarray(keys, dtype=np.int64), months.size),
+                             "month": np.tile(months, len(keys)),
+                             "spot": np.concatenate(spots), "price": np.concatenate(prices)})
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             keys, prices, spots = [], [], []
@@ -131,14 +140,14 @@ def _evaluate_batches(horizon: int):
                                            row.cra_bps, row.llp, row.convergence, row.coupon_freq, months)
                 if p is None:
                     continue
-                keys.append(np.full(months.size, row.curve_key, dtype=np.int64))
+                keys.append(row.curve_key)
                 prices.append(p)
                 spots.append(s)
-            if not keys:
-                continue
-            n = len(keys)
-            yield pd.DataFrame({"curve_key": np.concatenate(keys), "month": np.tile(months, n),
-                                "spot": np.concatenate(spots), "price": np.concatenate(prices)})
+                if len(keys) == CURVES_PER_FRAME:
+                    yield frame(keys, prices, spots)
+                    keys, prices, spots = [], [], []
+            if keys:
+                yield frame(keys, prices, spots)
     return run
 
 

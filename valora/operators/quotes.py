@@ -75,11 +75,16 @@ def merge_keyed_quotes(target: DataFrame, batch: DataFrame) -> DataFrame:
     """Merge two keyed quote tables (with ``source_file``) by the last-wins rule.
 
     Order-independent and idempotent, so replayed or reordered batches give
-    the same table."""
-    both = target.select(*KEYED_COLUMNS, "source_file").unionByName(batch.select(*KEYED_COLUMNS, "source_file"))
-    win = last_wins(both, ["value_date", "swap_id", "tenor"], ["last_updated", "source_file"],
-                    ["settlement_freq", "value"])
-    return win.select(*KEYED_COLUMNS, "source_file")
+    the same table.  Only keys present in the batch are re-ranked; the rest of
+    the target passes through an anti join, which the planner can run as a
+    broadcast of the batch keys when the batch is small."""
+    keys = ["value_date", "swap_id", "tenor"]
+    cols = KEYED_COLUMNS + ["source_file"]
+    touched = batch.select(*keys).distinct()
+    untouched = target.select(*cols).join(touched, keys, "left_anti")
+    contested = target.select(*cols).join(touched, keys, "left_semi").unionByName(batch.select(*cols))
+    win = last_wins(contested, keys, ["last_updated", "source_file"], ["settlement_freq", "value"])
+    return untouched.unionByName(win.select(*cols))
 
 
 def quote_file_rejects(lines: DataFrame) -> DataFrame:
