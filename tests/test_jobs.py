@@ -41,7 +41,8 @@ def test_dense_ids_follow_key_order(spark):
 
 
 def test_survival_never_rises(spark):
-    bases = spark.createDataFrame([("T", "F", 0.0003, 3e-5, 0.1)], "table_code string, sex string, a double, b double, c double")
+    bases = spark.createDataFrame([("T", "F", 0.0003, 3e-5, 0.1)],
+                                  "table_code string, sex string, a double, b double, c double")
     rows = CF.survival_table(bases).collect()
     by_age = {}
     for r in rows:
