@@ -117,3 +117,23 @@ def test_reconcile_writes_only_paired_curves(spark):
         else:
             assert status == before[pid]
     assert store.read("curve_points").count() == inp.curve_points.count()
+
+
+def test_refit_covers_exactly_the_stale_curves(spark):
+    from valora.operators import curves as CV
+    from valora.operators import quotes as Q
+    from valora.plans.curves import refit_stale
+
+    inp = inputs(spark, data_dir("sf0.1"))
+    keyed = Q.keyed_quotes(inp.quote_lines)
+    newest = CV.latest_fitted_curves(inp.curve_headers).select("projection_id")
+    stale = CV.stale_curves_after_revision(keyed, inp.curve_headers.join(newest, "projection_id", "left_semi"),
+                                           inp.curve_settings)
+    expected = {(r.value_date, r.swap_id) for r in stale.collect()}
+    assert expected
+    store = fresh_store(spark, "test-refit")
+    new = refit_stale(keyed, inp.curve_settings, store, inp.curve_headers, inp.curve_points,
+                      F.lit("2025-01-01").cast("date")).collect()
+    assert {(r.value_date, r.swap_id) for r in new} == expected
+    first_new = inp.curve_headers.agg(F.max("projection_id")).first()[0] + 1
+    assert sorted(r.projection_id for r in new) == list(range(first_new, first_new + len(new)))

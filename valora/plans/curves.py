@@ -34,6 +34,36 @@ def build_pending(keyed: DataFrame, settings: DataFrame, store: TableStore, seed
     return store.read("curve_headers").join(headers.select("projection_id"), "projection_id", "left_semi")
 
 
+def refit_stale(keyed: DataFrame, settings: DataFrame, store: TableStore, seed_headers: DataFrame,
+                seed_points: DataFrame, run_date: Column) -> DataFrame:
+    """Fit a new curve (next ids) for every (date, curve id) whose newest fit
+    used liquid quotes that were revised after it was written.  Old fits stay
+    in the store; readers take the highest id of a pair as the newest.
+    Returns the new headers."""
+    stored_h = store.read("curve_headers", seed_headers)
+    stored_p = store.read("curve_points", seed_points)
+    newest = CV.latest_fitted_curves(stored_h).select("projection_id")
+    stale = (CV.stale_curves_after_revision(keyed, stored_h.join(newest, "projection_id", "left_semi"), settings)
+             .select("value_date", "swap_id").distinct())
+    inputs_ = CV.curve_inputs(keyed, stale, settings).checkpoint(eager=True)
+    headers, points = CV.build_curves(inputs_, settings, stored_h, run_date)
+    headers = headers.checkpoint(eager=True)
+    kept = CV.remove_orphan_points(stored_h, stored_p)
+    store.write("curve_points", kept.unionByName(points.join(headers.select("projection_id"),
+                                                             "projection_id", "left_semi")))
+    store.write("curve_headers", stored_h.unionByName(headers))
+    return store.read("curve_headers").join(headers.select("projection_id"), "projection_id", "left_semi")
+
+
+def refit_stale_curves(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Refit, with the current keyed quotes, the newest fitted curves whose
+    liquid inputs were revised after they were written."""
+    inp = inputs(spark, base_dir)
+    keyed = Q.keyed_quotes(inp.quote_lines)
+    return refit_stale(keyed, inp.curve_settings, fresh_store(spark, "refit"), inp.curve_headers,
+                       inp.curve_points, data_run_date(inp))
+
+
 def build_pending_curves(spark: SparkSession, base_dir: str) -> DataFrame:
     inp = inputs(spark, base_dir)
     keyed = Q.keyed_quotes(inp.quote_lines)
