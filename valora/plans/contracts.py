@@ -43,14 +43,17 @@ def _keyed(spark, base_dir):
 
 
 def load_contract_lines(spark, base_dir):
+    """Every distinct contract line, flagged when its key has a NULL part."""
     return C.load_contract_lines(inputs(spark, base_dir).contract_lines)
 
 
 def contract_file_rejects(spark, base_dir):
+    """Contract files that cannot load whole, with counts and the reason."""
     return C.contract_file_rejects(inputs(spark, base_dir).contract_lines)
 
 
 def contract_key_violations(spark, base_dir):
+    """Per file, contract keys with a NULL part or conflicting versions."""
     return C.contract_key_violations(inputs(spark, base_dir).contract_lines)
 
 
@@ -63,14 +66,17 @@ def upsert_contracts_by_arrival_day(spark, base_dir, day=None):
 
 
 def latest_contract_snapshot(spark, base_dir):
+    """Keyed contracts of the greatest snapshot date."""
     return C.latest_snapshot(_keyed(spark, base_dir)).select(*C.COLUMNS)
 
 
 def top_contract(spark, base_dir):
+    """The contract with the highest number on the latest snapshot date."""
     return C.top_contract(_keyed(spark, base_dir)).select(*C.COLUMNS)
 
 
 def contract_model_inputs(spark, base_dir):
+    """Latest-snapshot contracts shaped as the cashflow model's input message."""
     return C.contract_model_inputs(C.latest_snapshot(_keyed(spark, base_dir)))
 
 
@@ -80,17 +86,21 @@ def contract_history(spark, base_dir, contract_numbers=None):
 
 
 def contract_changes(spark, base_dir):
+    """Contracts added, removed or changed between the two latest snapshots."""
     return C.contract_changes(_keyed(spark, base_dir))
 
 
 def contracts_without_basis(spark, base_dir):
+    """Latest-snapshot contracts with no mortality basis or with unusable fields."""
     inp = inputs(spark, base_dir)
     return CF.contracts_without_basis(C.latest_snapshot(C.keyed_contracts(inp.contract_lines)), inp.mortality_bases)
 
 
 def distinct_contracts_approx(spark, base_dir):
+    """Approximate distinct contracts (HyperLogLog++) and exact line counts per snapshot date."""
     return C.distinct_contracts_approx(inputs(spark, base_dir).contract_lines)
 
 
 def guarantee_quantiles_approx(spark, base_dir):
+    """Approximate guarantee quantiles per mortality basis in the latest snapshot."""
     return C.guarantee_quantiles_approx(C.latest_snapshot(_keyed(spark, base_dir)))

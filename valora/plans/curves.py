@@ -65,6 +65,7 @@ def refit_stale_curves(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def build_pending_curves(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fit and store a curve for every pending pair (fresh store seeded with the stored curves)."""
     inp = inputs(spark, base_dir)
     keyed = Q.keyed_quotes(inp.quote_lines)
     return build_pending(keyed, inp.curve_settings, fresh_store(spark, "curves"), inp.curve_headers,
@@ -78,6 +79,7 @@ def _pending_inputs(spark, base_dir):
 
 
 def curves_pending(spark, base_dir):
+    """Quoted (value_date, curve id) pairs without any stored curve."""
     inp = inputs(spark, base_dir)
     return CV.pending_pairs(Q.keyed_quotes(inp.quote_lines), inp.curve_headers)
 
@@ -88,52 +90,63 @@ def first_pending_curves(spark, base_dir, n: int = 1):
 
 
 def curve_inputs(spark, base_dir):
+    """Each pending curve's liquid par swaps as arrays ordered by tenor."""
     return _pending_inputs(spark, base_dir)[1]
 
 
 def curve_request_json(spark, base_dir):
+    """Each pending curve's inputs as the JSON request a fitting service takes."""
     return CV.request_json(_pending_inputs(spark, base_dir)[1])
 
 
 def curve_fit_given_alpha(spark, base_dir, alpha: float = 0.1):
+    """Smith-Wilson spot rates and prices on months 0..1800 for every pending curve at a fixed alpha."""
     inp, pending = _pending_inputs(spark, base_dir)
     return CV.fit_given_alpha(pending, inp.curve_settings, alpha)
 
 
 def calibrate_curve_alpha(spark, base_dir):
+    """The calibrated convergence speed alpha of every pending curve."""
     inp, pending = _pending_inputs(spark, base_dir)
     return CV.calibrate(pending, inp.curve_settings)
 
 
 def decode_request_parameters(spark, base_dir):
+    """The stored JSON requests of fitted curves, one row per input tenor."""
     return CV.decode_request_parameters(inputs(spark, base_dir).curve_headers)
 
 
 def latest_fitted_curves(spark, base_dir):
+    """The newest fitted curve and the number of fits per date and curve id."""
     return CV.latest_fitted_curves(inputs(spark, base_dir).curve_headers)
 
 
 def curve_point_gaps(spark, base_dir):
+    """Stored curves whose points miss or exceed their expected monthly grid."""
     inp = inputs(spark, base_dir)
     return CV.curve_point_gaps(inp.curve_headers, inp.curve_points)
 
 
 def orphan_curve_points(spark, base_dir):
+    """Points without a header (left by interrupted writes)."""
     inp = inputs(spark, base_dir)
     return CV.orphan_curve_points(inp.curve_headers, inp.curve_points)
 
 
 def curve_key_violations(spark, base_dir):
+    """Repeated stored point keys and headers without alpha."""
     inp = inputs(spark, base_dir)
     return CV.curve_key_violations(inp.curve_headers, inp.curve_points)
 
 
 def curve_reprice_check(spark, base_dir):
+    """Par rates implied by each stored fitted curve at its input tenors, against the quotes."""
     inp = inputs(spark, base_dir)
     return CV.curve_reprice_check(inp.curve_headers, inp.curve_points, inp.curve_settings)
 
 
 def stale_curves_after_revision(spark, base_dir):
+    """Fitted curves whose liquid input quotes were revised after they were written."""
     inp = inputs(spark, base_dir)
     return CV.stale_curves_after_revision(Q.keyed_quotes(inp.quote_lines), inp.curve_headers, inp.curve_settings)
 

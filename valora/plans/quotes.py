@@ -44,18 +44,22 @@ def ingest_swap_quotes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def keyed_quotes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The keyed quote table built from all quote lines (no store writes)."""
     return Q.keyed_quotes(inputs(spark, base_dir).quote_lines)
 
 
 def load_quote_lines(spark, base_dir):
+    """Every distinct quote line with its parsed curve id, tenor, value and bad flag."""
     return Q.load_quote_lines(inputs(spark, base_dir).quote_lines)
 
 
 def quote_file_rejects(spark, base_dir):
+    """Quote files that cannot load whole: distinct bad lines, conflicting keys and the reason."""
     return Q.quote_file_rejects(inputs(spark, base_dir).quote_lines)
 
 
 def quote_key_violations(spark, base_dir):
+    """Per file, parsed keys with a NULL part or more than one value."""
     return Q.quote_key_violations(inputs(spark, base_dir).quote_lines)
 
 
@@ -65,14 +69,17 @@ def normalize_quotes(spark, base_dir, file_name: str | None = None):
 
 
 def parse_tickers(spark, base_dir):
+    """Curve id and tenor of every distinct identifier text."""
     return Q.parse_tickers(inputs(spark, base_dir).quote_lines)
 
 
 def distinct_quote_lines(spark, base_dir):
+    """Quote lines with whole-line copies removed."""
     return inputs(spark, base_dir).quote_lines.distinct()
 
 
 def late_quote_lines(spark, base_dir, days: int = 7):
+    """Lines that arrived more than ``days`` after their value date, for backfill handling."""
     return Q.late_quote_lines(inputs(spark, base_dir).quote_lines, days)
 
 
@@ -85,17 +92,21 @@ def upsert_quotes_by_arrival_day(spark, base_dir, day=None):
 
 
 def quote_revisions(spark, base_dir):
+    """Keys whose value changed across accepted files, with the first and last value."""
     return Q.quote_revisions(inputs(spark, base_dir).quote_lines)
 
 
 def quote_tenor_coverage(spark, base_dir):
+    """Per quoted curve and date, the liquid tenors present and those missing."""
     inp = inputs(spark, base_dir)
     return Q.quote_tenor_coverage(Q.keyed_quotes(inp.quote_lines), inp.curve_settings)
 
 
 def quote_daily_counts(spark, base_dir):
+    """Files, lines, bad lines and distinct good keys per arrival day, for feed monitoring."""
     return Q.quote_daily_counts(inputs(spark, base_dir).quote_lines)
 
 
 def latest_quote_per_tenor(spark, base_dir):
+    """The most recent keyed value per curve id and tenor."""
     return Q.latest_quote_per_tenor(Q.keyed_quotes(inputs(spark, base_dir).quote_lines))
