@@ -270,9 +270,8 @@ def curve_reprice_check(headers: DataFrame, points: DataFrame, settings: DataFra
     """Implied par rates of each stored fitted curve at its input tenors."""
     inputs = decode_request_parameters(headers)
     heads = fitted_headers(headers).select("projection_id", "swap_id")
-    yearly = (distinct_points(points).where((F.col("month") % 12 == 0) & (F.col("month") > 0)
-                                            & F.col("price").isNotNull())
-              .join(heads.select("projection_id"), "projection_id", "left_semi")
+    annual = points.where((F.col("month") % 12 == 0) & (F.col("month") > 0) & F.col("price").isNotNull())
+    yearly = (distinct_points(annual.join(heads.select("projection_id"), "projection_id", "left_semi"))
               .select("projection_id", (F.col("month") / 12).cast("int").alias("year"),
                       F.col("price").cast("double").alias("p")))
     w = Window.partitionBy("projection_id").orderBy("year").rowsBetween(Window.unboundedPreceding, 0)

@@ -155,5 +155,5 @@ def curve_spot_history(spark, base_dir, months=SPOT_MONTHS):
     """Spot rates of the newest fitted curves at chosen months, for monitoring."""
     inp = inputs(spark, base_dir)
     newest = CV.latest_fitted_curves(inp.curve_headers).select("value_date", "swap_id", "projection_id")
-    pts = CV.distinct_points(inp.curve_points).where(F.col("month").isin(list(months)))
+    pts = CV.distinct_points(inp.curve_points.where(F.col("month").isin(list(months))))
     return newest.join(pts, "projection_id").select("value_date", "swap_id", "month", "spot_value")
