@@ -157,3 +157,13 @@ def curve_spot_history(spark, base_dir, months=SPOT_MONTHS):
     newest = CV.latest_fitted_curves(inp.curve_headers).select("value_date", "swap_id", "projection_id")
     pts = CV.distinct_points(inp.curve_points.where(F.col("month").isin(list(months))))
     return newest.join(pts, "projection_id").select("value_date", "swap_id", "month", "spot_value")
+
+
+def published_spot_history(spark, base_dir, months=SPOT_MONTHS):
+    """Spot rates of the newest stored published curve per date and region at
+    chosen months: the published counterpart of ``curve_spot_history``."""
+    inp = inputs(spark, base_dir)
+    pub = inp.curve_headers.where(~CV.is_fitted())
+    newest = pub.groupBy("value_date", "swap_id").agg(F.max("projection_id").alias("projection_id"))
+    pts = CV.distinct_points(inp.curve_points.where(F.col("month").isin(list(months))))
+    return newest.join(pts, "projection_id").select("value_date", "swap_id", "month", "spot_value")

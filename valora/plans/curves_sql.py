@@ -68,6 +68,12 @@ newest AS (SELECT value_date, swap_id, max(projection_id) AS projection_id FROM
 SELECT DISTINCT n.value_date, n.swap_id, p.month, p.spot_value FROM newest n
 JOIN curve_points p ON p.projection_id = n.projection_id WHERE p.month IN (12, 60, 120, 240, 600)"""
 
+PUBLISHED_SPOT_HISTORY = """
+WITH newest AS (SELECT value_date, swap_id, max(projection_id) AS projection_id FROM curve_headers
+                WHERE starts_with(swap_id, 'EIOPA_') GROUP BY ALL)
+SELECT DISTINCT n.value_date, n.swap_id, p.month, p.spot_value FROM newest n
+JOIN curve_points p ON p.projection_id = n.projection_id WHERE p.month IN (12, 60, 120, 240, 600)"""
+
 # Pairs, residuals and verdicts of the reconciliation.
 RECONCILE = FITTED + """,
 pairs AS (
@@ -133,6 +139,7 @@ SQL = {
     "curve_key_violations": CURVE_KEY_VIOLATIONS,
     "curve_reprice_check": CURVE_REPRICE_CHECK,
     "curve_spot_history": CURVE_SPOT_HISTORY,
+    "published_spot_history": PUBLISHED_SPOT_HISTORY,
     "pair_curves": PAIR_CURVES,
     "curve_residuals": CURVE_RESIDUALS,
     "curve_verdicts": CURVE_VERDICTS,
