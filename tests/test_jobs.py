@@ -137,3 +137,20 @@ def test_refit_covers_exactly_the_stale_curves(spark):
     assert {(r.value_date, r.swap_id) for r in new} == expected
     first_new = inp.curve_headers.agg(F.max("projection_id")).first()[0] + 1
     assert sorted(r.projection_id for r in new) == list(range(first_new, first_new + len(new)))
+
+
+def test_merging_a_day_twice_gives_the_same_table(spark):
+    from valora.operators import contracts as C
+    from valora.operators import quotes as Q
+    from valora.operators.common import upsert
+
+    inp = inputs(spark, data_dir("odd"))
+    for lines, keyed, keys in ((inp.quote_lines, Q.keyed_quotes, ["value_date", "swap_id", "tenor"]),
+                               (inp.contract_lines, C.keyed_contracts, C.KEY)):
+        day = lines.agg(F.max(F.to_date("received_at"))).scalar()
+        target = keyed(lines.where(F.to_date("received_at") < day))
+        batch = keyed(lines.where(F.to_date("received_at") == day))
+        once = upsert(target, batch, keys)
+        twice = upsert(once, batch, keys)
+        assert _rows(once) == _rows(twice)
+        assert once.count() == once.select(*keys).distinct().count()
