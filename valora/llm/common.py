@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from valora.session import checkpoint_root
 
@@ -26,6 +27,11 @@ def id_remainder(doc_id: str, modulus: int) -> Column:
     return F.coalesce(F.pmod(F.crc32(F.col(doc_id).cast("string").cast("binary")), F.lit(modulus)), F.lit(0))
 
 
+def schema_with(df: DataFrame, more: str, drop: str = "_text") -> T.StructType:
+    """The columns of ``df`` but ``drop``, then those of the DDL string ``more``: what a batch function returns."""
+    return T.StructType([f for f in df.schema if f.name != drop] + T.StructType.fromDDL(more).fields)
+
+
 def sorted_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """The rows of each key as one table, from batches that are sorted by ``key``.
 

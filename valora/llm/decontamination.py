@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from valora.llm.common import checkpointed
+from valora.llm.common import checkpointed, schema_with
 from valora.llm.words import ALPHANUMERIC, hash_words
 
 #: Benchmark words that are sent to the executors at once; larger benchmarks take more passes.
@@ -182,10 +182,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, doc_id: str =
     texts have no words.  Repeated ids stay separate rows; other columns are
     ignored.
     """
-    id_type = docs.schema[doc_id].dataType.simpleString()
     rows = docs.select(F.monotonically_increasing_id().alias("_row"), F.col(doc_id).alias("_id"), F.col(text).alias("_text"))
-    schema = (f"_row long, _id {id_type}, n_words long, "
-              "spans array<struct<start: long, stop: long, item_id: string>>, longest_match long")
+    schema = schema_with(rows, "n_words long, spans array<struct<start: long, stop: long, item_id: string>>, longest_match long")
     blocks = _blocks(benchmark, item_id, item_text, window)
     first, second = next(blocks, benchmark_block([""], [np.empty(0, np.uint64)], window)), next(blocks, None)
     if second is None:

@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from valora.llm.common import schema_with
+
 # Elements that are never part of an article's text.
 DROPPED_TAGS = frozenset(
     "aside button canvas datalist dialog footer form head header iframe input menu nav noscript object script select style svg template "
@@ -198,5 +200,4 @@ def extract_pages(pages: DataFrame, html: str = "html", keep: tuple[str, ...] =
     rows stay; other columns are ignored.
     """
     kept = pages.select(*keep, F.col(html).alias("_html"))
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.drop("_html").schema)
-    return kept.mapInArrow(_extract, f"{fields}, text string").withColumn("n_chars", F.char_length("text").cast("long"))
+    return kept.mapInArrow(_extract, schema_with(kept, "text string", drop="_html")).withColumn("n_chars", F.char_length("text").cast("long"))

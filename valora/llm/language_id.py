@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from valora.llm.common import schema_with
 from valora.llm.recurrent import ByteLabeller, train_labeller
 
 #: Bytes that the network reads at a time; every byte is in one window.
@@ -98,7 +99,6 @@ def identify_languages(docs: DataFrame, learn_from: Column, text: str = "text",
     kept = docs.select(*keep, F.col(text).alias("_text"), F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)).alias("_letters"))
     if model is None:
         return kept.select(*keep, F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.drop("_text").schema)
-    found = kept.mapInArrow(_identify(docs.sparkSession.sparkContext.broadcast((model, languages))), f"{fields}, lang_pred string, score double")
+    found = kept.mapInArrow(_identify(docs.sparkSession.sparkContext.broadcast((model, languages))), schema_with(kept, "lang_pred string, score double"))
     return found.select(*keep, F.when(F.col("_letters"), F.col("lang_pred")).otherwise(UNDETERMINED).alias("lang_pred"),
                         F.when(F.col("_letters"), F.col("score")).otherwise(0.0).alias("score"))

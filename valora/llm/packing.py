@@ -17,6 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from valora.llm.common import schema_with
 from valora.llm.tokens import encode, tokenizer_folder
 
 END_OF_DOCUMENT = 0
@@ -143,8 +144,7 @@ def pack_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     Sequence numbers depend on how the rows lie in partitions: write the result
     before using it in more than one place.
     """
-    id_type = docs.schema[doc_id].dataType.simpleString()
-    packed = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text")).mapInArrow(
-        _pack(size, tokenizer_folder(tokenizer_dir)),
-        f"_id {id_type}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, ids binary")
+    rows = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text"))
+    packed = rows.mapInArrow(_pack(size, tokenizer_folder(tokenizer_dir)), schema_with(
+        rows, "start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, ids binary"))
     return packed.withColumnRenamed("_id", doc_id)

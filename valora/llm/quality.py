@@ -11,6 +11,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from valora.llm.common import schema_with
+
 #: Texts are compressed in blocks of so many bytes, so that the dictionary counts in long texts too.
 BLOCK = 1024
 DICTIONARY_BYTES = 1 << 18
@@ -117,5 +119,4 @@ def score_quality(docs: DataFrame, model: QualityModel, text: str = "text", keep
     Repeated rows stay; other columns are ignored.
     """
     kept = docs.select(*keep, F.col(text).alias("_text"))
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.drop("_text").schema)
-    return kept.mapInArrow(_score(docs.sparkSession.sparkContext.broadcast(model)), f"{fields}, score double")
+    return kept.mapInArrow(_score(docs.sparkSession.sparkContext.broadcast(model)), schema_with(kept, "score double"))

@@ -40,3 +40,10 @@ def encode(text: str | None, folder: str | None = None) -> np.ndarray:
     """The ids of a text, none for null.  Names of special tokens in a text are ordinary text."""
     plain, full = _encodings(tokenizer_folder(folder))
     return (full if _DOUBLED.search(text or "") else plain).encode_to_numpy(text or "")
+
+
+@lru_cache(maxsize=1)
+def opening_ids(folder: str | None = None) -> np.ndarray:
+    """For each id, whether its text begins with a space."""
+    plain, _ = _encodings(tokenizer_folder(folder))
+    return np.array([i < VOCABULARY_SIZE - 1 and plain.decode_single_token_bytes(i)[:1] == b" " for i in range(VOCABULARY_SIZE)])

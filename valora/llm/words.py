@@ -48,10 +48,15 @@ class Words:
     first_row: int
     hashes: np.ndarray
     offsets: np.ndarray
+    #: The slice's bytes, and where in them each word begins and ends.
+    raw: np.ndarray
+    starts: np.ndarray
+    stops: np.ndarray
 
-    def rows(self) -> np.ndarray:
-        """The text that each word belongs to, from 0 within this slice."""
-        return np.repeat(np.arange(len(self.offsets) - 1), np.diff(self.offsets))
+    def spell(self, words: np.ndarray) -> list[str]:
+        """The words at these places, in lower case."""
+        text = _LOWER[self.raw].astype(np.uint8).tobytes()
+        return [text[a:b].decode() for a, b in zip(self.starts[words].tolist(), self.stops[words].tolist())]
 
 
 def hash_words(texts: pa.Array, word_bytes: np.ndarray = BETWEEN_SPACES,
@@ -87,5 +92,5 @@ def hash_words(texts: pa.Array, word_bytes: np.ndarray = BETWEEN_SPACES,
         starts, stops = np.flatnonzero(begins), np.flatnonzero(finishes) + 1
         sums = np.zeros(len(raw) + 1, np.uint64)
         np.cumsum(_CODES[raw] * power[:len(raw)], out=sums[1:])
-        yield Words(first, mix((sums[stops] - sums[starts]) * inverse[starts]), np.searchsorted(starts, edges))
+        yield Words(first, mix((sums[stops] - sums[starts]) * inverse[starts]), np.searchsorted(starts, edges), raw, starts, stops)
         first = last
