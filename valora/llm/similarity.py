@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from valora.llm.common import checkpointed, sorted_groups
 from valora.llm.components import connected_components
@@ -72,80 +73,139 @@ def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(out).view(np.int64)
 
 
-def _profiles(width: int, percent: int):
+def bitmap(shingles: np.ndarray) -> np.ndarray:
+    """For each bit whether an odd number of shingles hash to it; larger sets have more bits, by powers of two."""
+    bits = BITMAP_WORDS * 64
+    while bits < len(shingles):
+        bits *= 2
+    odd = np.bincount((shingles >> np.uint64(7)).astype(np.int64) % bits, minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.uint64)
+
+
+def _fold(bits: np.ndarray, words: int) -> np.ndarray:
+    """The bitmap that the same set has with fewer bits."""
+    while len(bits) > words:
+        bits = bits[:len(bits) // 2] ^ bits[len(bits) // 2:]
+    return bits
+
+
+def _profiles(width: int):
     def profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, names, keys = [], [], []
-            for shingles in shingle_sets(batch["_text"], width):
-                sizes.append(len(shingles))
-                names.append(set_key(shingles) if len(shingles) else None)
-                keys.append(part_keys(shingles, percent))
-            offsets = np.cumsum([0, *map(len, keys)]).astype(np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*keys, np.empty(0, np.int64)])))
+            sets = [(len(s), set_key(s) if len(s) else None, bitmap(s).tobytes()) for s in shingle_sets(batch["_text"], width)]
+            sizes, names, bits = zip(*sets) if sets else ((), (), ())
             yield pa.RecordBatch.from_arrays(
-                [batch["_id"], batch["_hash"], pa.array(sizes, pa.int64()), pa.array(names, pa.int64()), lists],
-                ["_id", "_hash", "n_shingles", "_set", "_keys"])
+                [batch["_id"], batch["_hash"], pa.array(sizes, pa.int64()), pa.array(names, pa.int64()), pa.array(bits, pa.binary())],
+                ["_id", "_hash", "n_shingles", "_set", "_bits"])
     return profiles
 
 
+def _lookups(width: int, percent: int):
+    def lookups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The part keys of every set, once in each task."""
+        seen: set[int] = set()
+        for batch in batches:
+            for begin in range(0, batch.num_rows, 500):
+                sets = {set_key(s): s for s in shingle_sets(batch["_text"][begin:begin + 500], width) if len(s)}
+                keys = {name: part_keys(s, percent) for name, s in sets.items() if name not in seen}
+                seen.update(keys)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate([np.empty(0, np.int64), *keys.values()])),
+                     pa.array(np.repeat(np.array([*keys], np.int64), [len(k) for k in keys.values()]))], ["_key", "_set"])
+    return lookups
+
+
+def _hash_filter(hashes: DataFrame, bits: int = 1 << 26) -> np.ndarray:
+    """A bitmap of fixed size that holds all of ``hashes``, and some others by chance."""
+    bit = F.pmod(F.col("_hash"), F.lit(bits))
+    words = hashes.groupBy(F.floor(bit / 64).alias("word")).agg(
+        F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(pmod(_hash, {bits}), 64) as int))")).alias("bits")).toArrow()
+    out = np.zeros(bits // 64, np.int64)
+    out[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return out
+
+
+def _wanted(sent):
+    def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Texts whose hash is in the filter, each once in a task."""
+        bitmap, seen = sent.value, set()
+        for batch in batches:
+            hashes = batch["_hash"].to_numpy()
+            bit = hashes % (64 * len(bitmap))
+            keep = (bitmap[bit // 64] >> (bit % 64) & 1).astype(bool)
+            for i in np.flatnonzero(keep):
+                keep[i] = hashes[i] not in seen
+                seen.add(hashes[i])
+            yield batch.filter(pa.array(keep))
+    return wanted
+
+
 def _sorted_shingles(width: int):
     def sorted_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            names, values = [], []
-            for name, shingles in zip(batch["_set"].to_pylist(), shingle_sets(batch["_text"], width)):
-                if name not in seen:
-                    seen.add(name)
-                    names.append(name)
-                    values.append(shingles.tobytes())
-                if len(names) == 256:
-                    yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(values, pa.binary())], ["_set", "_shingles"])
-                    names, values = [], []
-            yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(values, pa.binary())], ["_set", "_shingles"])
+            for begin in range(0, batch.num_rows, 250):
+                part = batch.slice(begin, 250)
+                values = [s.tobytes() for s in shingle_sets(part["_text"], width)]
+                fresh = [name not in seen and not seen.add(name) for name in part["_set"].to_pylist()]
+                yield pa.RecordBatch.from_arrays([part["_set"], part["_pairs"], pa.array(values, pa.binary())],
+                                                 ["_set", "_pairs", "_shingles"]).filter(pa.array(fresh, pa.bool_()))
     return sorted_shingles
 
 
-def link_tile(names: np.ndarray, sides: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+def link_tile(names: np.ndarray, sides: np.ndarray, sizes: np.ndarray, bitmaps: list[np.ndarray], percent: int,
+              sets: list[np.ndarray] | None = None) -> list[tuple[int, int]]:
     """Links that connect all similar sets of two tiles (side 0 and 1) or of one tile (side 0 alone).
 
-    Pairs that earlier links already connect are not compared again.
+    Every shingle of one set alone flips one bit, so the differing bits are at
+    most the differing shingles and bound the overlap from above.  Pairs within
+    the bound are links if ``sets``, the sorted shingles, confirm them, or at
+    once without ``sets``.  Pairs that earlier links connect are skipped.
     """
-    order = np.argsort([len(s) for s in sets], kind="stable")
-    names, sides, sets = names[order], sides[order], [sets[i] for i in order]
-    sizes = np.array([len(s) for s in sets])
-    bitmaps = np.zeros((len(sets), BITMAP_WORDS * 64), np.uint8)
-    for row, s in zip(bitmaps, sets):
-        row[:] = np.bincount((s >> np.uint64(7)).astype(np.int64) % len(row), minlength=len(row)) & 1
-    bitmaps = np.packbits(bitmaps, axis=1).view(np.uint64)
-    two, group, links = bool(sides.any()), np.arange(len(sets)), []
-    for i in range(len(sets) - 1):
-        last = int(np.searchsorted(sizes, sizes[i] * 100 // percent, "right"))
-        rest = np.arange(i + 1, last)
-        rest = rest[(group[rest] != group[i]) & ((sides[rest] != sides[i]) | (not two))]
-        # Every shingle of one set alone flips one bit, so the differing bits are at most the differing shingles.
-        both = sizes[rest] + sizes[i]
-        common = (both - np.bitwise_count(bitmaps[rest] ^ bitmaps[i]).sum(axis=1, dtype=np.int64)) // 2
-        for j in rest[common * (100 + percent) >= percent * both].tolist():
-            if group[j] == group[i]:
+    order = np.argsort(sizes, kind="stable")
+    names, sides, sizes, bitmaps = names[order], sides[order], sizes[order], [bitmaps[i] for i in order]
+    words = np.array([len(b) for b in bitmaps])
+    blocks = [(first := int(np.searchsorted(words, w)), np.stack(bitmaps[first:int(np.searchsorted(words, w, "right"))]), w)
+              for w in np.unique(words)]
+    two, group, links = bool(sides.any()), np.arange(len(sizes)), []
+    for i in range(len(sizes) - 1, 0, -1):
+        least = int(np.searchsorted(sizes * 100, sizes[i] * percent))
+        for first, block, n_words in blocks:
+            rest = np.arange(max(least, first), min(i, first + len(block)))
+            rest = rest[(group[rest] != group[i]) & ((sides[rest] != sides[i]) | (not two))]
+            if not len(rest):
                 continue
-            at = np.minimum(np.searchsorted(sets[j], sets[i]), len(sets[j]) - 1)
-            shared = int((sets[j][at] == sets[i]).sum())
-            if 100 * shared >= percent * (sizes[i] + sizes[j] - shared):
+            both = sizes[rest] + sizes[i]
+            common = (both - np.bitwise_count(block[rest - first] ^ _fold(bitmaps[i], n_words)).sum(axis=1, dtype=np.int64)) // 2
+            for j in rest[common * (100 + percent) >= percent * both].tolist():
+                if group[j] == group[i]:
+                    continue
+                if sets is not None:
+                    small, large = sets[order[j]], sets[order[i]]
+                    shared = int((large[np.minimum(np.searchsorted(large, small), len(large) - 1)] == small).sum())
+                    if 100 * shared < percent * (sizes[i] + sizes[j] - shared):
+                        continue
                 links.append((int(names[i]), int(names[j])))
                 group[group == group[j]] = group[i]
     return links
 
 
-def _tile_links(percent: int):
+def _tile_links(percent: int, exact: bool):
     def tile_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in sorted_groups(batches, "_tiles"):
-            links = link_tile(rows["_set"].to_numpy(), rows["_side"].to_numpy(),
-                              [np.frombuffer(x, np.uint64) for x in rows["_shingles"].to_pylist()], percent)
+            values = [np.frombuffer(x, np.uint64) for x in rows["_shingles" if exact else "_bits"].to_pylist()]
+            sizes = np.array([len(v) for v in values]) if exact else rows["n_shingles"].to_numpy()
+            links = link_tile(rows["_set"].to_numpy(), rows["_side"].to_numpy(), sizes, [bitmap(v) for v in values] if exact else values,
+                              percent, values if exact else None)
             if links:
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*links)], ["a", "b"])
     return tile_links
 
 
+def _by_tile(rows: DataFrame, percent: int, exact: bool) -> DataFrame:
+    return rows.repartition("_tiles").sortWithinPartitions("_tiles").mapInArrow(_tile_links(percent, exact), "a long, b long")
+
+
 def _tile_pairs(members: DataFrame, percent: int) -> DataFrame:
     """A row for each member and pair of tiles it is in: ``_set``, ``_tiles`` and ``_side``.
 
@@ -186,24 +246,32 @@ def link_similar_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     """
     docs = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text"), F.xxhash64(text).alias("_hash"))
     id_type = docs.schema["_id"].dataType.simpleString()
-    sets = checkpointed(docs.mapInArrow(
-        _profiles(width, percent), f"_id {id_type}, _hash long, n_shingles long, _set long, _keys array<long>"))
-
-    looked_up = sets.select("_set", F.explode("_keys").alias("_key"))
-    firsts = looked_up.groupBy("_key").agg(F.min("_set").alias("_first"), F.max("_set").alias("_last")).where("_first < _last")
-    met = looked_up.join(firsts.drop("_last"), "_key").where("_set <> _first").select("_set", "_first").distinct()
-    clusters = connected_components(met, "_set", "_first")
-    clusters = clusters.union(clusters.select("root", "root").distinct()).toDF("_set", "_cluster")
-
-    one_text = sets.where("_set is not null").groupBy("_set").agg(F.min("_hash").alias("_hash"), F.max("n_shingles").alias("n_shingles"))
-    members = checkpointed(clusters.join(one_text, "_set"))
-    shingles = (docs.join(members.select("_hash", "_set"), "_hash").select("_set", "_text")
-                .mapInArrow(_sorted_shingles(width), "_set long, _shingles binary"))
-    shingles = checkpointed(shingles.groupBy("_set").agg(F.first("_shingles").alias("_shingles")))
-    tiles = _tile_pairs(members.select("_set", "_cluster", "n_shingles"), percent).join(shingles, "_set")
-    links = (tiles.repartition("_tiles").sortWithinPartitions("_tiles").mapInArrow(_tile_links(percent), "a long, b long"))
-
-    roots = connected_components(links, "a", "b")
+    sets = checkpointed(docs.mapInArrow(_profiles(width), f"_id {id_type}, _hash long, n_shingles long, _set long, _bits binary"))
+
+    # A set has so many keys that no key can have more than a small part of all rows.
+    looked_up = docs.select("_text").mapInArrow(_lookups(width, percent), "_key long, _set long")
+    met = looked_up.withColumn("_first", F.first("_set").over(Window.partitionBy("_key").orderBy("_set")))
+    one_text = checkpointed(sets.where("_set is not null").groupBy("_set").agg(
+        F.min("_hash").alias("_hash"), F.max("n_shingles").alias("n_shingles"), F.first("_bits").alias("_bits")))
+
+    def clustered(links: DataFrame, a: str, b: str) -> DataFrame:
+        clusters = connected_components(links, a, b)
+        clusters = clusters.union(clusters.select("root", "root").distinct()).toDF("_set", "_cluster")
+        return checkpointed(clusters.join(one_text, "_set"))
+
+    # Bitmaps are small, so they part the sets that only met by chance before any shingles are moved.
+    members = clustered(met.where("_set <> _first").select("_set", "_first").distinct(), "_set", "_first")
+    near = _tile_pairs(members.select("_set", "_cluster", "n_shingles"), percent).join(members.select("_set", "n_shingles", "_bits"), "_set")
+    members = clustered(_by_tile(near, percent, exact=False), "a", "b")
+    pairs = _tile_pairs(members.select("_set", "_cluster", "n_shingles"), percent)
+    pairs = pairs.groupBy("_set").agg(F.collect_list(F.struct("_tiles", "_side")).alias("_pairs")).join(members.select("_set", "_hash"), "_set")
+    sent = docs.sparkSession.sparkContext.broadcast(_hash_filter(members))
+    texts = docs.select("_hash", "_text").mapInArrow(_wanted(sent), "_hash long, _text string").join(pairs, "_hash")
+    shingles = (texts.select("_set", "_pairs", "_text")
+             .mapInArrow(_sorted_shingles(width), "_set long, _pairs array<struct<_tiles: long, _side: int>>, _shingles binary")
+             .select("_set", F.inline("_pairs"), "_shingles"))
+
+    roots = connected_components(_by_tile(shingles, percent, exact=True), "a", "b")
     smallest = sets.where("_set is not null").groupBy("_set").agg(F.min("_id").alias("_least"))
     rooted = checkpointed(smallest.join(roots, smallest["_set"] == roots["node"], "left")
                           .select("_set", "_least", F.coalesce("root", "_set").alias("_root")))
