@@ -70,7 +70,7 @@ def write_residuals(points: DataFrame, residuals: DataFrame) -> DataFrame:
     """Every stored point; published points of reconciled pairs carry their residual."""
     r = residuals.select(F.col("published_id").alias("projection_id"), "month", "residual_bps")
     r = r.groupBy("projection_id", "month").agg(F.max("residual_bps").alias("residual_bps"))
-    return points.join(r, ["projection_id", "month"], "left").select(
+    return points.drop("residual_bps").join(r, ["projection_id", "month"], "left").select(
         "projection_id", "month", "maturity", "spot_value", "price", "residual_bps")
 
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from valora.operators.reconcile import RESIDUAL
 from valora.session import checkpoint_root
 from valora.sources.tables import Inputs
 from valora.store import TableStore
@@ -22,6 +23,25 @@ def fresh_store(spark: SparkSession, job: str) -> TableStore:
     return TableStore(spark, f"{checkpoint_root(spark)}/valora/{job}-{uuid.uuid4().hex[:12]}")
 
 
+def stored_points(store: TableStore, seed: DataFrame) -> DataFrame:
+    """The store's curve points, always with ``residual_bps`` (NULL until a curve is reconciled)."""
+    points = store.read("curve_points", seed)
+    if "residual_bps" in points.columns:
+        return points
+    return points.withColumn("residual_bps", F.lit(None).cast(RESIDUAL))
+
+
+def quarantine(store: TableStore, table: str, lines: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Keep the lines of rejected files, each file once however often it is loaded.
+
+    Returns this batch's share of the stored lines."""
+    fresh = lines.join(rejected, "file_name", "left_semi")
+    old = store.read(table)
+    if old is not None:
+        fresh = old.join(rejected, "file_name", "left_anti").unionByName(fresh)
+    return store.write(table, fresh).join(rejected, "file_name", "left_semi")
+
+
 def data_run_date(inp: Inputs) -> Column:
     """The run date implied by the data: the day of the latest arrival.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from valora.operators import cashflows as CF
 from valora.operators import contracts as C
-from valora.plans.context import fresh_store, inputs
+from valora.plans.context import fresh_store, inputs, quarantine
 from valora.plans.ledger import contract_ledger, merge_ledger
 from valora.store import TableStore
 
@@ -19,7 +19,7 @@ def ingest_contract_lines(lines: DataFrame, store: TableStore) -> DataFrame:
     fk = C.contract_file_keys(lines).checkpoint(eager=True)
     status = C.contract_file_status(fk).checkpoint(eager=True)
     rejected = status.where(~F.col("accepted")).select("file_name")
-    quarantined = store.write("contract_quarantine", lines.join(rejected, "file_name", "left_semi"))
+    quarantined = quarantine(store, "contract_quarantine", lines, rejected)
     rejects = C.contract_file_rejects(quarantined)
     old_rejects = store.read("contract_rejects")
     if old_rejects is not None:

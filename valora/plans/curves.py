@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from valora.operators import curves as CV
 from valora.operators import quotes as Q
-from valora.plans.context import data_run_date, fresh_store, inputs
+from valora.plans.context import data_run_date, fresh_store, inputs, stored_points
 from valora.store import TableStore
 
 SPOT_MONTHS = (12, 60, 120, 240, 600)
@@ -21,7 +21,7 @@ def build_pending(keyed: DataFrame, settings: DataFrame, store: TableStore, seed
     orphan points (no header refers to them) and a rerun refits the pairs.
     Returns the new headers."""
     stored_h = store.read("curve_headers", seed_headers)
-    stored_p = store.read("curve_points", seed_points)
+    stored_p = stored_points(store, seed_points)
     pending = CV.pending_pairs(keyed, stored_h)
     # One small row per pending curve; cut here so the keyed quotes are built once.
     inputs_ = CV.curve_inputs(keyed, pending, settings).checkpoint(eager=True)
@@ -29,7 +29,7 @@ def build_pending(keyed: DataFrame, settings: DataFrame, store: TableStore, seed
     headers = headers.checkpoint(eager=True)
     kept = CV.remove_orphan_points(stored_h, stored_p)
     store.write("curve_points", kept.unionByName(points.join(headers.select("projection_id"),
-                                                             "projection_id", "left_semi")))
+                                                             "projection_id", "left_semi"), allowMissingColumns=True))
     store.write("curve_headers", stored_h.unionByName(headers))
     return store.read("curve_headers").join(headers.select("projection_id"), "projection_id", "left_semi")
 
@@ -41,7 +41,7 @@ def refit_stale(keyed: DataFrame, settings: DataFrame, store: TableStore, seed_h
     in the store; readers take the highest id of a pair as the newest.
     Returns the new headers."""
     stored_h = store.read("curve_headers", seed_headers)
-    stored_p = store.read("curve_points", seed_points)
+    stored_p = stored_points(store, seed_points)
     newest = CV.latest_fitted_curves(stored_h).select("projection_id")
     stale = (CV.stale_curves_after_revision(keyed, stored_h.join(newest, "projection_id", "left_semi"), settings)
              .select("value_date", "swap_id").distinct())
@@ -50,7 +50,7 @@ def refit_stale(keyed: DataFrame, settings: DataFrame, store: TableStore, seed_h
     headers = headers.checkpoint(eager=True)
     kept = CV.remove_orphan_points(stored_h, stored_p)
     store.write("curve_points", kept.unionByName(points.join(headers.select("projection_id"),
-                                                             "projection_id", "left_semi")))
+                                                             "projection_id", "left_semi"), allowMissingColumns=True))
     store.write("curve_headers", stored_h.unionByName(headers))
     return store.read("curve_headers").join(headers.select("projection_id"), "projection_id", "left_semi")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valora.operators import quotes as Q
-from valora.plans.context import fresh_store, inputs
+from valora.plans.context import fresh_store, inputs, quarantine
 from valora.plans.ledger import merge_ledger, quote_ledger
 from valora.store import TableStore
 
@@ -24,7 +24,7 @@ def ingest_quote_lines(lines: DataFrame, store: TableStore) -> DataFrame:
     rejected = status.where(~F.col("accepted")).select("file_name")
     # Quarantine the rejected files' lines first; their reasons come from that
     # (small) copy instead of another pass over the whole batch.
-    quarantined = store.write("quote_quarantine", lines.join(rejected, "file_name", "left_semi"))
+    quarantined = quarantine(store, "quote_quarantine", lines, rejected)
     rejects = Q.quote_file_rejects(quarantined)
     old_rejects = store.read("quote_rejects")
     if old_rejects is not None:
