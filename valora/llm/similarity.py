@@ -33,8 +33,8 @@ while BANDS[-1] < 2**40:
 #: Parts beyond those that pigeonholes need, so that parts without shingles need not be looked up.
 SPARE_PARTS = 2
 BITMAP_WORDS = 16
-#: Rows of a tile; a task compares two tiles at a time.
-TILE_ROWS = 128
+#: Rows of a tile of shingles and of one of bitmaps; a task compares two tiles at a time.
+TILE_ROWS, BITMAP_TILE_ROWS = 128, 2048
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -206,7 +206,7 @@ def _by_tile(rows: DataFrame, percent: int, exact: bool) -> DataFrame:
     return rows.repartition("_tiles").sortWithinPartitions("_tiles").mapInArrow(_tile_links(percent, exact), "a long, b long")
 
 
-def _tile_pairs(members: DataFrame, percent: int) -> DataFrame:
+def _tile_pairs(members: DataFrame, percent: int, tile_rows: int) -> DataFrame:
     """A row for each member and pair of tiles it is in: ``_set``, ``_tiles`` and ``_side``.
 
     A cluster that fits a tile is one tile.  Larger ones are cut by bands of
@@ -215,9 +215,9 @@ def _tile_pairs(members: DataFrame, percent: int) -> DataFrame:
     step = 1.001 * float(np.log(100 / percent)) or 1e-9  # a little wider than the largest ratio of similar sizes
     counts = members.groupBy("_cluster").agg(F.count(F.lit(1)).alias("_all"))
     members = members.join(counts, "_cluster").withColumn(
-        "_band", F.when(F.col("_all") <= TILE_ROWS, 0).otherwise(F.floor(F.log(F.col("n_shingles").cast("double")) / step)))
+        "_band", F.when(F.col("_all") <= tile_rows, 0).otherwise(F.floor(F.log(F.col("n_shingles").cast("double")) / step)))
     members = checkpointed(members)
-    bands = members.groupBy("_cluster", "_band").agg(F.ceil(F.count(F.lit(1)) / TILE_ROWS).alias("_cuts"))
+    bands = members.groupBy("_cluster", "_band").agg(F.ceil(F.count(F.lit(1)) / tile_rows).alias("_cuts"))
     near = bands.alias("x").join(bands.alias("y"), (F.col("x._cluster") == F.col("y._cluster"))
                                  & (F.abs(F.col("x._band") - F.col("y._band")) <= 1))
     near = near.groupBy("x._cluster", "x._band").agg(
@@ -261,9 +261,9 @@ def link_similar_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
 
     # Bitmaps are small, so they part the sets that only met by chance before any shingles are moved.
     members = clustered(met.where("_set <> _first").select("_set", "_first").distinct(), "_set", "_first")
-    near = _tile_pairs(members.select("_set", "_cluster", "n_shingles"), percent).join(members.select("_set", "n_shingles", "_bits"), "_set")
+    near = _tile_pairs(members.select("_set", "_cluster", "n_shingles"), percent, BITMAP_TILE_ROWS).join(members.select("_set", "n_shingles", "_bits"), "_set")
     members = clustered(_by_tile(near, percent, exact=False), "a", "b")
-    pairs = _tile_pairs(members.select("_set", "_cluster", "n_shingles"), percent)
+    pairs = _tile_pairs(members.select("_set", "_cluster", "n_shingles"), percent, TILE_ROWS)
     pairs = pairs.groupBy("_set").agg(F.collect_list(F.struct("_tiles", "_side")).alias("_pairs")).join(members.select("_set", "_hash"), "_set")
     sent = docs.sparkSession.sparkContext.broadcast(_hash_filter(members))
     texts = docs.select("_hash", "_text").mapInArrow(_wanted(sent), "_hash long, _text string").join(pairs, "_hash")
