@@ -54,7 +54,6 @@ def split(text):
 @pytest.mark.parametrize(("width", "percent"), [(3, 90), (5, 80)])
 def test_links_equal_those_of_all_pairs(docs, rows, width, percent, monkeypatch):
     monkeypatch.setattr(similarity, "TILE_ROWS", 3)
-    monkeypatch.setattr(similarity, "BITMAP_TILE_ROWS", 5)
     sets = [{tuple(w[i:i + width]) for i in range(max(1, len(w) - width + 1))} if (w := split(t)) else set() for _, t in rows]
     group = list(range(len(sets)))
     for i, a in enumerate(sets):
