@@ -1,36 +1,32 @@
 """Similarity join of whole texts on the Jaccard similarity of their word shingles.
 
-Texts with equal shingle sets are one set from the start.  For the others, a
-set's size fixes how many shingles two similar sets can differ in, say d.  If
-all shingles are dealt into more than d parts by hash, some part of both sets
-is the same.  Sets are therefore looked up by the content of each part, within
-their band of sizes; nothing similar is missed, and a passage that many texts
-share does not bring them together.  Sets that meet form clusters, clusters are
-cut into size-banded tiles of bounded rows, and pairs of tiles are compared:
-hashed bitmaps first, whose differing bits bound the overlap from above, then
-the sorted shingles.
+Texts with equal shingle sets are one set from the start.  Two other sets can
+only be similar if each has few shingles that the other lacks, so a set with
+more shingles of its own than that has no partner at all and leaves early.  The
+others are looked up by their rarest shared shingles: in any order of all
+shingles, similar sets meet within the first few, and with rare ones first, a
+passage that many texts share does not bring them together.  Sets that meet form
+clusters, clusters are cut into size-banded tiles of bounded rows, and pairs of
+tiles are compared: hashed bitmaps first, whose differing bits bound the overlap
+from above, then the sorted shingles.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from valora.llm.common import checkpointed, sorted_groups
 from valora.llm.components import connected_components
 from valora.llm.words import hash_words, mix
 
-#: Lower ends of the size bands.
-BANDS = [1]
-while BANDS[-1] < 2**40:
-    BANDS.append(BANDS[-1] + max(1, BANDS[-1] // 2))
-#: Parts beyond those that pigeonholes need, so that parts without shingles need not be looked up.
-SPARE_PARTS = 2
+#: Shingles that are counted first, as a multiple of those that similar sets may lack.
+#: A set with more unique shingles among them than it may lack in all is done; more would find more of these sets.
+FIRST_COUNTED = 1.5
 BITMAP_WORDS = 16
 #: Rows of a tile; a task compares two tiles at a time.
 TILE_ROWS = 128
@@ -53,38 +49,25 @@ def set_key(shingles: np.ndarray) -> int:
     return int(mix(mix(shingles).sum(keepdims=True, dtype=np.uint64) + np.uint64(len(shingles))).view(np.int64)[0])
 
 
-def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of which any two sets of the asked similarity share at least one."""
-    n, out = len(shingles), []
-    if not n:
-        return np.empty(0, np.int64)
-    hashed = mix(shingles)
-    for band in range(bisect_right(BANDS, n) - 1, bisect_right(BANDS, n * 100 // percent)):
-        differ = 2 * (BANDS[band + 1] - 1) * (100 - percent) // (100 + percent)
-        parts = differ + 1 + SPARE_PARTS
-        part = (hashed % np.uint64(parts)).astype(np.int64)
-        content = np.zeros(parts, np.uint64)
-        np.add.at(content, part, shingles)
-        keys = mix(content + mix(np.arange(parts, dtype=np.uint64) * np.uint64(1024) + np.uint64(band)))
-        filled = np.bincount(part, minlength=parts) > 0
-        # More parts than SPARE_PARTS agree in similar sets, so a set with few empty parts meets the other in a filled one.
-        out.append(keys if parts - filled.sum() > SPARE_PARTS else keys[filled])
-    return np.concatenate(out).view(np.int64)
+def _long_lists(arrays: list[np.ndarray]) -> pa.ListArray:
+    offsets = np.cumsum([0, *map(len, arrays)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*arrays, np.empty(0, np.uint64)]).view(np.int64)))
 
 
 def _profiles(width: int, percent: int):
+    share = min(1.0, FIRST_COUNTED * (100 - percent) / 100)
+    last = np.uint64(min(2**64 - 1, int(share * 2**64)))
+
     def profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, names, keys = [], [], []
             for shingles in shingle_sets(batch["_text"], width):
                 sizes.append(len(shingles))
                 names.append(set_key(shingles) if len(shingles) else None)
-                keys.append(part_keys(shingles, percent))
-            offsets = np.cumsum([0, *map(len, keys)]).astype(np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*keys, np.empty(0, np.int64)])))
+                keys.append(shingles[:np.searchsorted(shingles, last, "right")])
             yield pa.RecordBatch.from_arrays(
-                [batch["_id"], batch["_hash"], pa.array(sizes, pa.int64()), pa.array(names, pa.int64()), lists],
-                ["_id", "_hash", "n_shingles", "_set", "_keys"])
+                [batch["_id"], batch["_hash"], pa.array(sizes, pa.int64()), pa.array(names, pa.int64()), _long_lists(keys)],
+                ["_id", "_hash", "n_shingles", "_set", "_counted"])
     return profiles
 
 
@@ -97,11 +80,11 @@ def _sorted_shingles(width: int):
                 if name not in seen:
                     seen.add(name)
                     names.append(name)
-                    values.append(shingles.tobytes())
+                    values.append(shingles)
                 if len(names) == 256:
-                    yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(values, pa.binary())], ["_set", "_shingles"])
+                    yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), _long_lists(values)], ["_set", "_shingles"])
                     names, values = [], []
-            yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(values, pa.binary())], ["_set", "_shingles"])
+            yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), _long_lists(values)], ["_set", "_shingles"])
     return sorted_shingles
 
 
@@ -139,8 +122,8 @@ def link_tile(names: np.ndarray, sides: np.ndarray, sets: list[np.ndarray], perc
 def _tile_links(percent: int):
     def tile_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in sorted_groups(batches, "_tiles"):
-            links = link_tile(rows["_set"].to_numpy(), rows["_side"].to_numpy(),
-                              [np.frombuffer(x, np.uint64) for x in rows["_shingles"].to_pylist()], percent)
+            sets = [x.values.to_numpy().view(np.uint64) for x in rows["_shingles"]]
+            links = link_tile(rows["_set"].to_numpy(), rows["_side"].to_numpy(), sets, percent)
             if links:
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*links)], ["a", "b"])
     return tile_links
@@ -171,6 +154,36 @@ def _tile_pairs(members: DataFrame, percent: int) -> DataFrame:
                        F.xxhash64("_cluster", F.least(mine, other), F.greatest(mine, other)).alias("_tiles"))
 
 
+def _may_lack(percent: int) -> Column:
+    """Shingles that a set may have and a similar one lack."""
+    return F.floor(F.col("n_shingles") * (100 - percent) / 100)
+
+
+def _with_shared_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """The distinct sets but those with too many shingles of their own to be similar to any other."""
+    owners = (sets.select("_set", F.explode("_counted").alias("_shingle")).groupBy("_shingle")
+              .agg(F.min("_set").alias("_set"), F.max("_set").alias("_last")).where("_set = _last"))
+    own = owners.groupBy("_set").agg(F.count(F.lit(1)).alias("_own"))
+    distinct = sets.where("_set is not null").groupBy("_set").agg(F.min("_hash").alias("_hash"), F.max("n_shingles").alias("n_shingles"))
+    return distinct.join(own, "_set", "left").where(F.coalesce("_own", F.lit(0)) <= _may_lack(percent)).drop("_own")
+
+
+def _rarest_shared(shingles: DataFrame, percent: int) -> DataFrame:
+    """``_set`` and ``_key``, the shingles of which similar sets have at least one in common.
+
+    With all shingles in one order, rare ones first, two similar sets meet
+    within the first ones, one more than a set may lack.  A set's unique
+    shingles come first of all and meet nothing.
+    """
+    rows = shingles.select("_set", F.explode("_shingles").alias("_key"))
+    shared = rows.groupBy("_key").agg(F.count(F.lit(1)).alias("_sets")).where("_sets > 1")
+    ordered = (rows.join(shared, "_key").groupBy("_set").agg(F.sort_array(F.collect_list(F.struct("_sets", "_key"))).alias("_shared"))
+               .join(shingles.select("_set", F.size("_shingles").alias("n_shingles")), "_set"))
+    places = (_may_lack(percent) + 1 - (F.col("n_shingles") - F.size("_shared"))).cast("int")
+    return (ordered.withColumn("_places", places).where("_places > 0")
+            .select("_set", F.explode(F.slice("_shared", F.lit(1), F.col("_places"))).alias("_first")).select("_set", "_first._key"))
+
+
 def link_similar_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 5,
                        percent: int = 80) -> DataFrame:
     """Link texts whose shingle sets have a Jaccard similarity of at least ``percent`` / 100.
@@ -187,19 +200,19 @@ def link_similar_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     docs = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text"), F.xxhash64(text).alias("_hash"))
     id_type = docs.schema["_id"].dataType.simpleString()
     sets = checkpointed(docs.mapInArrow(
-        _profiles(width, percent), f"_id {id_type}, _hash long, n_shingles long, _set long, _keys array<long>"))
+        _profiles(width, percent), f"_id {id_type}, _hash long, n_shingles long, _set long, _counted array<long>"))
+
+    partners = checkpointed(_with_shared_shingles(sets, percent))
+    shingles = (docs.join(partners.select("_hash", "_set"), "_hash").select("_set", "_text")
+                .mapInArrow(_sorted_shingles(width), "_set long, _shingles array<long>"))
+    shingles = checkpointed(shingles.groupBy("_set").agg(F.first("_shingles").alias("_shingles")))
 
-    looked_up = sets.select("_set", F.explode("_keys").alias("_key"))
+    looked_up = checkpointed(_rarest_shared(shingles, percent))
     firsts = looked_up.groupBy("_key").agg(F.min("_set").alias("_first"), F.max("_set").alias("_last")).where("_first < _last")
     met = looked_up.join(firsts.drop("_last"), "_key").where("_set <> _first").select("_set", "_first").distinct()
     clusters = connected_components(met, "_set", "_first")
     clusters = clusters.union(clusters.select("root", "root").distinct()).toDF("_set", "_cluster")
-
-    one_text = sets.where("_set is not null").groupBy("_set").agg(F.min("_hash").alias("_hash"), F.max("n_shingles").alias("n_shingles"))
-    members = checkpointed(clusters.join(one_text, "_set"))
-    shingles = (docs.join(members.select("_hash", "_set"), "_hash").select("_set", "_text")
-                .mapInArrow(_sorted_shingles(width), "_set long, _shingles binary"))
-    shingles = checkpointed(shingles.groupBy("_set").agg(F.first("_shingles").alias("_shingles")))
+    members = checkpointed(clusters.join(partners, "_set"))
     tiles = _tile_pairs(members.select("_set", "_cluster", "n_shingles"), percent).join(shingles, "_set")
     links = (tiles.repartition("_tiles").sortWithinPartitions("_tiles").mapInArrow(_tile_links(percent), "a long, b long"))
 
