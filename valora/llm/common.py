@@ -16,9 +16,12 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared checkpoint folder.
 
     Later reads survive the loss of an executor, and Spark's cleaner may
-    remove the files once nothing refers to the frame any more.
+    remove the files once nothing refers to the frame any more.  It learns that
+    from the driver's garbage collection, which is asked for here: a job of many
+    steps would otherwise keep the shuffle files of all of them on disk.
     """
     checkpoint_root(df.sparkSession)
+    df.sparkSession.sparkContext._jvm.System.gc()
     return df.checkpoint()
 
 

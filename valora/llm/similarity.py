@@ -159,13 +159,16 @@ def _may_lack(percent: int) -> Column:
     return F.floor(F.col("n_shingles") * (100 - percent) / 100)
 
 
-def _with_shared_shingles(sets: DataFrame, percent: int) -> DataFrame:
-    """The distinct sets but those with too many shingles of their own to be similar to any other."""
-    owners = (sets.select("_set", F.explode("_counted").alias("_shingle")).groupBy("_shingle")
+def _without_loners(sets: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
+    """The rows of ``sets`` but those with too many shingles of their own to be similar to any other set.
+
+    ``shingles`` has for each ``_set`` a list of shingles, ``_counted``.  It may be
+    a part of them: a set with too many unique ones in a part has too many in all.
+    """
+    owners = (shingles.select("_set", F.explode("_counted").alias("_shingle")).groupBy("_shingle")
               .agg(F.min("_set").alias("_set"), F.max("_set").alias("_last")).where("_set = _last"))
     own = owners.groupBy("_set").agg(F.count(F.lit(1)).alias("_own"))
-    distinct = sets.where("_set is not null").groupBy("_set").agg(F.min("_hash").alias("_hash"), F.max("n_shingles").alias("n_shingles"))
-    return distinct.join(own, "_set", "left").where(F.coalesce("_own", F.lit(0)) <= _may_lack(percent)).drop("_own")
+    return sets.join(own, "_set", "left").where(F.coalesce("_own", F.lit(0)) <= _may_lack(percent)).drop("_own")
 
 
 def _rarest_shared(shingles: DataFrame, percent: int) -> DataFrame:
@@ -178,7 +181,7 @@ def _rarest_shared(shingles: DataFrame, percent: int) -> DataFrame:
     rows = shingles.select("_set", F.explode("_shingles").alias("_key"))
     shared = rows.groupBy("_key").agg(F.count(F.lit(1)).alias("_sets")).where("_sets > 1")
     ordered = (rows.join(shared, "_key").groupBy("_set").agg(F.sort_array(F.collect_list(F.struct("_sets", "_key"))).alias("_shared"))
-               .join(shingles.select("_set", F.size("_shingles").alias("n_shingles")), "_set"))
+               .join(shingles.select("_set", "n_shingles"), "_set"))
     places = (_may_lack(percent) + 1 - (F.col("n_shingles") - F.size("_shared"))).cast("int")
     return (ordered.withColumn("_places", places).where("_places > 0")
             .select("_set", F.explode(F.slice("_shared", F.lit(1), F.col("_places"))).alias("_first")).select("_set", "_first._key"))
@@ -202,10 +205,13 @@ def link_similar_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     sets = checkpointed(docs.mapInArrow(
         _profiles(width, percent), f"_id {id_type}, _hash long, n_shingles long, _set long, _counted array<long>"))
 
-    partners = checkpointed(_with_shared_shingles(sets, percent))
+    distinct = sets.where("_set is not null").groupBy("_set").agg(F.min("_hash").alias("_hash"), F.max("n_shingles").alias("n_shingles"))
+    partners = checkpointed(_without_loners(distinct, sets, percent))
     shingles = (docs.join(partners.select("_hash", "_set"), "_hash").select("_set", "_text")
                 .mapInArrow(_sorted_shingles(width), "_set long, _shingles array<long>"))
-    shingles = checkpointed(shingles.groupBy("_set").agg(F.first("_shingles").alias("_shingles")))
+    shingles = checkpointed(shingles.groupBy("_set").agg(F.first("_shingles").alias("_shingles"))
+                            .withColumn("n_shingles", F.size("_shingles")))
+    shingles = checkpointed(_without_loners(shingles, shingles.withColumnRenamed("_shingles", "_counted"), percent))
 
     looked_up = checkpointed(_rarest_shared(shingles, percent))
     firsts = looked_up.groupBy("_key").agg(F.min("_set").alias("_first"), F.max("_set").alias("_last")).where("_first < _last")
@@ -213,7 +219,7 @@ def link_similar_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     clusters = connected_components(met, "_set", "_first")
     clusters = clusters.union(clusters.select("root", "root").distinct()).toDF("_set", "_cluster")
     members = checkpointed(clusters.join(partners, "_set"))
-    tiles = _tile_pairs(members.select("_set", "_cluster", "n_shingles"), percent).join(shingles, "_set")
+    tiles = _tile_pairs(members.select("_set", "_cluster", "n_shingles"), percent).join(shingles.drop("n_shingles"), "_set")
     links = (tiles.repartition("_tiles").sortWithinPartitions("_tiles").mapInArrow(_tile_links(percent), "a long, b long"))
 
     roots = connected_components(links, "a", "b")
