@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from valora.llm import similarity
+from valora.llm import language_model, similarity
 from valora.llm.decontamination import find_benchmark_passages, hit_words, span_items
 from valora.llm.extraction import extract_main_text, extract_pages
 from valora.llm.language_id import identify_languages
@@ -141,3 +141,17 @@ def test_learned_operators_on_texts_that_were_held_out(spark):
     assert all(0 <= s <= 1 for s in scores.values())
     probabilities = {r.doc_id: r for r in score_texts(frame, learn, sample_texts=100).collect()}
     assert probabilities[900].n_tokens == 1 and all(r.score < 0 for r in probabilities.values())
+
+
+def test_attention_changes_the_probability_of_texts(spark, monkeypatch):
+    rng = random.Random(8)
+    names = ["".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(400)]
+    # Every other word is one of two, so the order of words says much, but the names are easier to count than to spell.
+    data = [(i, " ".join(w for _ in range(40) for w in (rng.choice(["the", "a"]), rng.choice(names)))) for i in range(300)]
+    frame = spark.createDataFrame(data, "doc_id long, text string")
+    found = score_texts(frame, F.col("doc_id") % 4 != 2).toPandas().sort_values("doc_id", ignore_index=True)
+    held_out = found[found["doc_id"] % 4 == 2]
+    assert held_out["score"].mean() > held_out[["base_score", "attention_score"]].mean().max() + 1
+    monkeypatch.setattr(language_model, "SENT_WORDS", 50)
+    joined = score_texts(frame, F.col("doc_id") % 4 != 2).toPandas().sort_values("doc_id", ignore_index=True)
+    assert (joined["n_known"] == found["n_known"]).all() and np.allclose(joined["base_score"], found["base_score"])
