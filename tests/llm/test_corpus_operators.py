@@ -143,7 +143,7 @@ def test_learned_operators_on_texts_that_were_held_out(spark):
     assert probabilities[900].n_tokens == 1 and all(r.score < 0 for r in probabilities.values())
 
 
-def test_attention_changes_the_probability_of_texts(spark, monkeypatch):
+def test_attention_changes_the_probability_of_texts(spark):
     rng = random.Random(8)
     names = ["".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(400)]
     # Every other word is one of two, so the order of words says much, but the names are easier to count than to spell.
@@ -152,6 +152,21 @@ def test_attention_changes_the_probability_of_texts(spark, monkeypatch):
     found = score_texts(frame, F.col("doc_id") % 4 != 2).toPandas().sort_values("doc_id", ignore_index=True)
     held_out = found[found["doc_id"] % 4 == 2]
     assert held_out["score"].mean() > held_out[["base_score", "attention_score"]].mean().max() + 1
+
+
+def test_rare_words_and_pairs_count_as_much_when_they_are_joined(docs, monkeypatch):
+    monkeypatch.setattr(language_model, "fit_shares", lambda *_: np.full(64, 0.5))
+    columns = ["n_tokens", "n_known", "base_score", "attention_score", "score"]
+    read = lambda: score_texts(docs, F.col("doc_id") % 4 != 2, keep=("doc_id", "text")).toPandas().fillna("").sort_values(["doc_id", "text"], key=lambda c: c.astype(str))
+    sent = read()
     monkeypatch.setattr(language_model, "SENT_WORDS", 50)
-    joined = score_texts(frame, F.col("doc_id") % 4 != 2).toPandas().sort_values("doc_id", ignore_index=True)
-    assert (joined["n_known"] == found["n_known"]).all() and np.allclose(joined["base_score"], found["base_score"])
+    monkeypatch.setattr(language_model, "SENT_PAIRS", 50)
+    assert np.allclose(read()[columns], sent[columns], rtol=1e-5)
+
+
+def test_passages_come_from_anywhere_in_distinct_texts(spark):
+    texts = [" ".join(f"w{i}x{k}" for k in range(3000)) for i in range(20)]
+    frame = spark.createDataFrame([(t,) for t in texts + ["a copy"] * 500], "_text string")
+    found = language_model.sample_passages(frame, 21)
+    assert len({t for t, _, _ in found}) == 21 and ("a copy", True, True) in found
+    assert max(next(x for x in texts if t in x).index(t) for t, _, _ in found if t != "a copy") > 8000
