@@ -170,3 +170,12 @@ def test_passages_come_from_anywhere_in_distinct_texts(spark):
     found = language_model.sample_passages(frame, 21)
     assert len({t for t, _, _ in found}) == 21 and ("a copy", True, True) in found
     assert max(next(x for x in texts if t in x).index(t) for t, _, _ in found if t != "a copy") > 8000
+
+
+@pytest.mark.parametrize("around", ["<div class=content-sidebar-wrap>{}</div>", "<div id=layout-with-sidebar>{}</div>", "<form>{}</form>"])
+@pytest.mark.parametrize("tag", ["main", "article", "div"])
+def test_articles_stay_when_what_is_around_them_is_named_like_a_sidebar(around, tag):
+    page = f"<{tag}><p>The text, of the page.</p></{tag}><div class=sidebar><p>Aside</p></div>"
+    assert extract_main_text("<body>" + around.format(page)) == "The text, of the page."
+    others = f"<{tag}><p>Short text, here.</p></{tag}><div class=comments>{'<p>Nice, nice.</p>' * 5}</div>"
+    assert extract_main_text("<body>" + others) == "Short text, here."

@@ -27,6 +27,11 @@ DROPPED_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer "
     "header masthead menu modal nav navbar navigation newsletter notice notices pager pagination popup promo promotion related replies "
     "respond share sharing sidebar sidebars social sponsor sponsored subscribe toolbar widget".split())
+# Those of them whose text is never a page's own, whatever it holds.
+UNREAD_TAGS = frozenset(
+    "button canvas datalist head iframe input noscript object script select style svg template textarea title video audio".split())
+# Names of places that can hold more text than the article does.
+OTHERS_NAMES = frozenset("comment comments disqus promo promotion related replies respond sponsor sponsored".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 BLOCK_TAGS = frozenset(
     "address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr html li main ol p "
@@ -41,22 +46,24 @@ _P, _NOT_P, _CELLS = ("p",), BLOCK_TAGS - {"p"}, frozenset(("td", "th", "table")
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
-def _is_dropped(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-    if tag in DROPPED_TAGS:
-        return True
+def _most_allowed(tag: str, attrs: list[tuple[str, str | None]]) -> float:
+    """The part of a page's text up to which an element is dropped for what its tag and attributes say; 0 if they say nothing."""
+    if tag in UNREAD_TAGS:
+        return 1.0
     if tag in ("html", "body", "article", "main"):
-        return False
+        return 0.0
+    allowed = 0.5 if tag in DROPPED_TAGS else 0.0
     for name, value in attrs:
         if name in ("class", "id"):
             for word in (value or "").split():
                 parts = [p.lower() for p in _NAME.findall(word)]
                 if not DROPPED_NAMES.isdisjoint(parts) and parts[0] not in ("with", "has", "no", "without"):
-                    return True
+                    allowed = max(allowed, 0.5 if OTHERS_NAMES.isdisjoint(parts) else 0.9)
         elif (name == "hidden" or name == "aria-hidden" and value == "true"
               or name == "style" and re.search(r"display\s*:\s*none", value or "", re.I)
               or name == "role" and value in ("navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert")):
-            return True
-    return False
+            allowed = max(allowed, 0.5)
+    return allowed
 
 
 class PageTree(HTMLParser):
@@ -64,12 +71,14 @@ class PageTree(HTMLParser):
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.tags, self.parents, self.dropped = ["html"], [0], [False]
+        self.tags, self.parents, self.allowed, self.unread = ["html"], [0], [0.0], [False]
         self.open = [0]
         self.block = 0
         self.texts: list[tuple[int, int, str]] = []  # element, block, text
         self.feed(html)
         self.close()
+        self.dropped = self._judge()
+        self.texts = [t for t in self.texts if not self.dropped[t[0]]]
 
     def _close_to(self, wanted: Collection[str], stop: Collection[str]) -> None:
         for depth in range(len(self.open) - 1, 0, -1):
@@ -93,7 +102,8 @@ class PageTree(HTMLParser):
             return
         self.tags.append(tag)
         self.parents.append(parent)
-        self.dropped.append(self.dropped[parent] or _is_dropped(tag, attrs))
+        self.allowed.append(_most_allowed(tag, attrs))
+        self.unread.append(self.unread[parent] or tag in UNREAD_TAGS)
         self.open.append(len(self.tags) - 1)
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
@@ -105,9 +115,34 @@ class PageTree(HTMLParser):
         self._close_to((tag,), _CELLS if tag not in BLOCK_TAGS or tag in ("p", "li") else ())
 
     def handle_data(self, data: str) -> None:
-        if not self.dropped[self.open[-1]]:
+        if not self.unread[self.open[-1]]:
             self.texts.append((self.open[-1], self.block, data))
 
+    def _judge(self) -> list[bool]:
+        """Which elements are dropped: the marked ones, but not those around most of the page's text, whose children are judged instead.
+
+        The page's text is what stands in articles, or else in paragraphs, or else anywhere, without links.
+        """
+        if not any(self.allowed):
+            return self.unread[:]
+        n = len(self.tags)
+        ranks, linked = [0] * n, [False] * n
+        for node in range(1, n):
+            tag, parent = self.tags[node], self.parents[node]
+            ranks[node] = max(ranks[parent], 2 if tag in ("article", "main") else tag == "p")
+            linked[node] = linked[parent] or tag == "a"
+        sizes = [(node, len(text.strip())) for node, _, text in self.texts if not linked[node]]
+        best = max((ranks[node] for node, size in sizes if size), default=0)
+        held = [0] * n
+        for node, size in sizes:
+            held[node] += size * (ranks[node] >= best)
+        for node in range(n - 1, 0, -1):
+            held[self.parents[node]] += held[node]
+        dropped = self.unread[:]
+        for node in range(1, n):
+            dropped[node] |= dropped[self.parents[node]] or self.allowed[node] > 0 and held[node] <= self.allowed[node] * held[0]
+        return dropped
+
 
 def _drop_menus(tree: PageTree, length: list[int], linked: list[int]) -> None:
     """Lists of three or more entries that are all links are menus."""
