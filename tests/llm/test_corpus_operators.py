@@ -172,6 +172,14 @@ def test_passages_come_from_anywhere_in_distinct_texts(spark):
     assert max(next(x for x in texts if t in x).index(t) for t, _, _ in found if t != "a copy") > 8000
 
 
+@pytest.mark.parametrize("around", ["<article>{}</article>", "<main>{}</main>", "<div>{}</div>", "{}"])
+def test_long_articles_keep_their_headings_lists_and_tables(around):
+    text = "Some words, and more of them, that stand in a paragraph, one of many, and say little."
+    parts = [f"<div>{f'<p>{text}</p>' * 60}</div>", "<h2>More</h2>", "<ul><li>one<li>two</ul>", "<table><tr><td>cell</table>", "<pre>code</pre>"]
+    page = "<body><div class=nav>Home</div>" + around.format("<h1>Headline</h1>" + "".join(parts) + "<ul><li><a>x</a><li><a>y</a></ul>") + "<footer>(c)</footer>"
+    assert extract_main_text(page).split("\n") == ["Headline", *[text] * 60, "More", "one", "two", "cell", "code"]
+
+
 @pytest.mark.parametrize("around", ["<div class=content-sidebar-wrap>{}</div>", "<div id=layout-with-sidebar>{}</div>", "<form>{}</form>"])
 @pytest.mark.parametrize("tag", ["main", "article", "div"])
 def test_articles_stay_when_what_is_around_them_is_named_like_a_sidebar(around, tag):

@@ -1,8 +1,8 @@
 """Main text of web pages by tree scoring.
 
 Paragraphs give points for their length and commas to the elements around them,
-links take points away, and the best container is kept with those siblings that
-read like it.
+links take points away, and the best container is kept with what belongs to the
+same article around it.
 """
 
 from __future__ import annotations
@@ -24,8 +24,8 @@ DROPPED_TAGS = frozenset(
     "textarea title video audio".split())
 # Words in an element's class or id that mark what stands around an article.
 DROPPED_NAMES = frozenset(
-    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer "
-    "header masthead menu modal nav navbar navigation newsletter notice notices pager pagination popup promo promotion related replies "
+    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies copyright disqus "
+    "footer header logo masthead menu modal nav navbar navigation newsletter notice notices pager pagination popup promo promotion related replies "
     "respond share sharing sidebar sidebars social sponsor sponsored subscribe toolbar widget".split())
 # Those of them whose text is never a page's own, whatever it holds.
 UNREAD_TAGS = frozenset(
@@ -36,6 +36,7 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta source trac
 BLOCK_TAGS = frozenset(
     "address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr html li main ol p "
     "pre section summary table tbody td tfoot th thead tr ul".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 CONTAINER_TAGS = frozenset("article main section div td body blockquote html".split())
 # An opening tag ends these open elements, up to the nearest one in the second set.
 ENDED_BY = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "tr": ({"tr"}, {"table"}),
@@ -157,6 +158,38 @@ def _drop_menus(tree: PageTree, length: list[int], linked: list[int]) -> None:
         tree.dropped[node] |= node in menus or tree.dropped[parent]
 
 
+def _same_article(tree: PageTree, best: int, scores: dict[int, float], length: list[int], linked: list[int]) -> tuple[set[int], set[int]]:
+    """The best container and the elements around it that belong to the same article, and those whose loose text does.
+
+    In the enclosing article, or else in the elements of which the container is
+    the larger part, these are all but blocks of links.  Further out only
+    elements that read like the container do.
+    """
+    above = [best]
+    while above[-1]:
+        above.append(tree.parents[above[-1]])
+    top = next((i for wanted in ("article", "main") for i in above if tree.tags[i] == wanted), None)
+    if top is None:
+        plain = length[best] - linked[best]
+        top = [i for i in above if 2 * plain >= length[i] - linked[i]][-1]
+    kept, within = {best}, above[:above.index(top) + 1]
+    on_path = set(above)
+    for node in range(1, len(tree.tags)):
+        parent = tree.parents[node]
+        if node in on_path or parent not in on_path or parent == best or tree.dropped[node] or not length[node]:
+            continue
+        tag, density = tree.tags[node], linked[node] / length[node]
+        if parent in within:
+            # Short texts that stand loose on the page, and not in an element with the container, are rather the site's.
+            loose = tree.tags[parent] in ("body", "html") and (tag in ("div", "section", "p") or tag not in BLOCK_TAGS)
+            if tag in HEADINGS or not loose and (density < 0.5 or tag not in BLOCK_TAGS):
+                kept.add(node)
+        if parent == tree.parents[top] or parent == tree.parents[best] or parent in within:
+            if scores.get(node, 0.0) >= max(10.0, 0.2 * scores[best]) or tag == "p" and length[node] > 80 and density < 0.25:
+                kept.add(node)
+    return kept, {i for i in within if tree.tags[i] not in ("body", "html")}
+
+
 def extract_main_text(html: str | None) -> str:
     """The article of a page: its blocks in page order, one line each; empty if there is none."""
     if not html:
@@ -200,18 +233,13 @@ def extract_main_text(html: str | None) -> str:
     if not scores:
         return ""
     best = max(scores, key=lambda i: (scores[i], -i))
-    kept = {best}
-    for node in range(1, n):
-        if best and tree.parents[node] == tree.parents[best] and not tree.dropped[node] and length[node]:
-            density = linked[node] / length[node]
-            if scores.get(node, 0.0) >= max(10.0, 0.2 * scores[best]) or tree.tags[node] == "p" and length[node] > 80 and density < 0.25:
-                kept.add(node)
+    kept, open_ = _same_article(tree, best, scores, length, linked)
     inside = [i in kept for i in range(n)]
     for node in range(1, n):
         inside[node] |= inside[tree.parents[node]]
     blocks: dict[int, list[str]] = {}
     for node, block, text in tree.texts:
-        if inside[node] and not tree.dropped[node]:
+        if (inside[node] or node in open_) and not tree.dropped[node]:
             blocks.setdefault(block, []).append(text)
     return "\n".join(line for parts in blocks.values() if (line := " ".join("".join(parts).split())))
 
