@@ -187,3 +187,10 @@ def test_articles_stay_when_what_is_around_them_is_named_like_a_sidebar(around,
     assert extract_main_text("<body>" + around.format(page)) == "The text, of the page."
     others = f"<{tag}><p>Short text, here.</p></{tag}><div class=comments>{'<p>Nice, nice.</p>' * 5}</div>"
     assert extract_main_text("<body>" + others) == "Short text, here."
+
+
+def test_benchmark_items_without_an_id_are_found(spark):
+    benchmark = spark.createDataFrame([(None, "one two three"), (1, "three four")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "x one two three four"), (2, "one two three"), (3, "one")], "doc_id long, text string")
+    found = find_benchmark_passages(docs, benchmark).select("doc_id", hit_words("spans"), span_items("spans"), "longest_match")
+    assert sorted(map(tuple, found.collect())) == [(1, 4, ["1"], 3), (2, 3, [], 3), (3, 0, [], 0)]

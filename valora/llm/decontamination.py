@@ -33,12 +33,12 @@ class Benchmark:
     #: For each suffix, the words up to its item's end.
     left: np.ndarray
     item: np.ndarray
-    names: list[str]
+    names: list[str | None]
     #: For each suffix, the words that must match; 0 if it starts no window.
     needed: np.ndarray
 
 
-def benchmark_block(names: list[str], items: list[np.ndarray], window: int) -> Benchmark:
+def benchmark_block(names: list[str | None], items: list[np.ndarray], window: int) -> Benchmark:
     """Suffixes of the items; those with ``window`` words left, or a whole shorter item, start a window."""
     left = np.concatenate([np.arange(len(w), -1, -1) for w in items])
     item = np.repeat(np.arange(len(items)), [len(w) + 1 for w in items])
@@ -144,7 +144,7 @@ def _blocks(benchmark: DataFrame, item_id: str, text: str, window: int) -> Itera
     names, items, held = [], [], 0
     for row in benchmark.select(F.col(item_id).cast("string").alias("i"), F.col(text).alias("t")).toLocalIterator():
         for part in hash_words(pa.array([row["t"]], pa.string()), ALPHANUMERIC):
-            if len(part.hashes) and row["i"] is not None:
+            if len(part.hashes):
                 names.append(row["i"])
                 items.append(np.maximum(part.hashes, np.uint64(1)))
                 held += len(part.hashes)
@@ -166,8 +166,8 @@ def hit_words(spans: str) -> Column:
 
 
 def span_items(spans: str) -> Column:
-    """The distinct items of the spans, sorted as strings."""
-    return F.array_sort(F.array_distinct(F.transform(spans, lambda s: s["item_id"])))
+    """The distinct items of the spans, sorted as strings; items with a null id cannot be named and are left out."""
+    return F.array_sort(F.array_distinct(F.array_compact(F.transform(spans, lambda s: s["item_id"]))))
 
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text", item_id: str = "item_id",
@@ -175,8 +175,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, doc_id: str =
     """Every place where ``window`` consecutive words of a benchmark item stand in a text.
 
     Words are runs of digits, letters A-Z of either case and characters beyond
-    ASCII.  An item of fewer words is searched whole, one without words (or with
-    a null id) not at all.  Returns for every row ``doc_id``, ``n_words``,
+    ASCII.  An item of fewer words is searched whole, one without words not at
+    all; items with a null id are searched like others.  Returns for every row ``doc_id``, ``n_words``,
     ``spans`` (first word, word after the last, item) and ``longest_match``, the
     most words of an item that stand verbatim at a found place.  Null and empty
     texts have no words.  Repeated ids stay separate rows; other columns are
