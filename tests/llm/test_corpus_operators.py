@@ -194,3 +194,13 @@ def test_benchmark_items_without_an_id_are_found(spark):
     docs = spark.createDataFrame([(1, "x one two three four"), (2, "one two three"), (3, "one")], "doc_id long, text string")
     found = find_benchmark_passages(docs, benchmark).select("doc_id", hit_words("spans"), span_items("spans"), "longest_match")
     assert sorted(map(tuple, found.collect())) == [(1, 4, ["1"], 3), (2, 3, [], 3), (3, 0, [], 0)]
+
+
+def test_quality_is_learned_from_all_parts_of_texts_and_from_all_ids(spark):
+    rng = random.Random(6)
+    kinds = ["qq xx zz vv jj kk".split(), "the of and to in is that".split()]
+    say = lambda good, n: " ".join(rng.choice(kinds[good]) for _ in range(n))
+    data = [(i, "same start " * 20 + say(i % 2, 2000), i % 2) for i in range(1, 81)] + [(0, "a copy", 0)] * 300
+    frame = spark.createDataFrame(data, "doc_id long, text string, quality int")
+    model = learn_quality(frame, frame, F.lit(True), sample_rows=100, sample_chars=200)
+    assert model.score([say(1, 60).encode() for _ in range(20)]).min() > 0.5 > model.score([say(0, 60).encode() for _ in range(20)]).max()

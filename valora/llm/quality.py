@@ -91,11 +91,17 @@ def fit_quality(texts: list[bytes], good: np.ndarray) -> QualityModel:
 
 def learn_quality(docs: DataFrame, labels: DataFrame, learn_from: Column, doc_id: str = "doc_id", text: str = "text", label: str = "quality",
                   sample_rows: int = 8000, sample_chars: int = 8192) -> QualityModel:
-    """Fit on at most ``sample_rows`` labelled texts, up to ``sample_chars`` characters of each."""
+    """Fit on at most ``sample_rows`` labelled texts, a passage of up to ``sample_chars`` characters from anywhere in each.
+
+    An id counts once, however often it is labelled or occurs; it is bad if any label says so.
+    """
     picked = (labels.where(learn_from & F.col(label).isin(0, 1) & F.col(doc_id).isNotNull())
-              .select(F.col(doc_id).alias("_id"), F.col(label).alias("_good")).orderBy(F.xxhash64("_id"), "_id", "_good").limit(sample_rows))
-    sample = (docs.where(F.length(text) > 0).select(F.col(doc_id).alias("_id"), F.substring(text, 1, sample_chars).alias("_text"))
-              .join(F.broadcast(picked), "_id").orderBy("_id", "_text", "_good").limit(2 * sample_rows).toPandas())
+              .groupBy(F.col(doc_id).alias("_id")).agg(F.min(label).alias("_good")).orderBy(F.xxhash64("_id"), "_id").limit(sample_rows))
+    luck = F.xxhash64(text)
+    start = F.pmod(luck, F.greatest(F.length(text) - sample_chars, F.lit(0)) + 1).cast("int") + 1
+    sample = (docs.where(F.length(text) > 0)
+              .select(F.col(doc_id).alias("_id"), F.struct(luck.alias("luck"), F.substring(text, start, F.lit(sample_chars)).alias("text")).alias("_passage"))
+              .join(F.broadcast(picked), "_id").groupBy("_id", "_good").agg(F.min("_passage")["text"].alias("_text")).orderBy("_id").toPandas())
     return fit_quality([t.encode() for t in sample["_text"]], sample["_good"].to_numpy(int) == 1)
 
 
