@@ -188,17 +188,17 @@ def build_curves(inputs: DataFrame, settings: DataFrame, stored_headers: DataFra
 
     Calibration runs once per curve and is checkpointed (one small row per
     curve) so that id allocation and grid evaluation do not repeat it.  Ids
-    follow the largest stored id in (value_date, swap_id) order.  Curves
-    without an alpha get no header or points."""
-    cal = calibrate(inputs, settings).where(F.col("alpha").isNotNull()).checkpoint(eager=True)
+    follow the largest stored id in (value_date, swap_id) order.  A pair
+    without an alpha gets a header whose status says why, and no points."""
+    cal = calibrate(inputs, settings).checkpoint(eager=True)
     first = stored_headers.agg(F.coalesce(F.max("projection_id"), F.lit(-1)) + 1).scalar()
-    ids = dense_ids(cal.select("value_date", "swap_id", "alpha"), ["value_date", "swap_id"], first)
+    ids = dense_ids(cal, ["value_date", "swap_id"], first)
     fitted = inputs.join(ids, ["value_date", "swap_id"])
     headers = fitted.select(
         "projection_id", "value_date", "swap_id", F.col("alpha").cast("decimal(20,12)").alias("alpha"),
         F.to_json(F.struct("par_rates", "par_maturities")).alias("request_parameters"),
-        F.lit(run_date).cast("date").alias("last_updated"), F.lit(None).cast("string").alias("verified_by"))
-    pts = evaluate(fitted, settings, "projection_id", horizon)
+        F.lit(run_date).cast("date").alias("last_updated"), F.when(F.col("status") != "OK", F.col("status")).alias("verified_by"))
+    pts = evaluate(fitted.where(F.col("alpha").isNotNull()), settings, "projection_id", horizon)
     points = pts.select(
         "projection_id", "month", (F.col("month") / F.lit(12.0)).alias("maturity"),
         F.col("spot").cast("decimal(20,12)").alias("spot_value"), F.col("price").cast("decimal(20,12)").alias("price"))

@@ -8,7 +8,6 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from valora.operators.reconcile import RESIDUAL
 from valora.session import checkpoint_root
 from valora.sources.tables import Inputs
 from valora.store import TableStore
@@ -23,23 +22,26 @@ def fresh_store(spark: SparkSession, job: str) -> TableStore:
     return TableStore(spark, f"{checkpoint_root(spark)}/valora/{job}-{uuid.uuid4().hex[:12]}")
 
 
-def stored_points(store: TableStore, seed: DataFrame) -> DataFrame:
-    """The store's curve points, always with ``residual_bps`` (NULL until a curve is reconciled)."""
-    points = store.read("curve_points", seed)
-    if "residual_bps" in points.columns:
-        return points
-    return points.withColumn("residual_bps", F.lit(None).cast(RESIDUAL))
-
-
 def quarantine(store: TableStore, table: str, lines: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Keep the lines of rejected files, each file once however often it is loaded.
+    """Keep the lines of rejected files, each line once however often its file is loaded.
 
-    Returns this batch's share of the stored lines."""
+    A file may arrive in parts; its earlier lines stay.  Returns all stored
+    lines of the rejected files."""
     fresh = lines.join(rejected, "file_name", "left_semi")
     old = store.read(table)
     if old is not None:
-        fresh = old.join(rejected, "file_name", "left_anti").unionByName(fresh)
-    return store.write(table, fresh).join(rejected, "file_name", "left_semi")
+        fresh = fresh.join(old.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
+    store.append(table, fresh)
+    return store.read(table).join(rejected, "file_name", "left_semi")
+
+
+def note_rejects(store: TableStore, table: str, rejects: DataFrame) -> None:
+    """Write why files were rejected; a file whose further lines arrived takes its new reason."""
+    old = store.read(table)
+    if old is not None:
+        rejects = rejects.checkpoint(eager=True)
+        rejects = old.join(rejects, "file_name", "left_anti").unionByName(rejects)
+    store.write(table, rejects)
 
 
 def data_run_date(inp: Inputs) -> Column:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from valora.operators import cashflows as CF
 from valora.operators import contracts as C
-from valora.plans.context import fresh_store, inputs, quarantine
-from valora.plans.ledger import contract_ledger, merge_ledger
+from valora.plans.context import fresh_store, inputs, note_rejects, quarantine
+from valora.plans.ledger import DELIVERY, contract_ledger, record_files
 from valora.store import TableStore
 
 
@@ -20,17 +20,10 @@ def ingest_contract_lines(lines: DataFrame, store: TableStore) -> DataFrame:
     status = C.contract_file_status(fk).checkpoint(eager=True)
     rejected = status.where(~F.col("accepted")).select("file_name")
     quarantined = quarantine(store, "contract_quarantine", lines, rejected)
-    rejects = C.contract_file_rejects(quarantined)
-    old_rejects = store.read("contract_rejects")
-    if old_rejects is not None:
-        rejects = old_rejects.unionByName(rejects).dropDuplicates(["file_name"])
-    store.write("contract_rejects", rejects)
-    batch = C.keyed_from_file_keys(fk, status, with_source=True)
-    old = store.read("contracts")
-    merged = batch if old is None else C.merge_keyed_contracts(old, batch)
-    out = store.write("contracts", merged)
-    store.write("file_ledger", merge_ledger(store.read("file_ledger"), contract_ledger(lines, status)))
-    return out.select(*C.COLUMNS)
+    note_rejects(store, "contract_rejects", C.contract_file_rejects(quarantined))
+    store.append("contracts", C.keyed_from_file_keys(fk, status, with_source=True))
+    record_files(store, contract_ledger(lines, status, by=DELIVERY))
+    return store.read("contracts").select(*C.COLUMNS)
 
 
 def ingest_contracts(spark: SparkSession, base_dir: str) -> DataFrame:

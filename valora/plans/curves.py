@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from valora.operators import curves as CV
 from valora.operators import quotes as Q
-from valora.plans.context import data_run_date, fresh_store, inputs, stored_points
+from valora.plans.context import data_run_date, fresh_store, inputs
+from valora.plans.curve_store import add_fitted, prepare_for_new_curves
 from valora.store import TableStore
 
 SPOT_MONTHS = (12, 60, 120, 240, 600)
@@ -17,21 +18,15 @@ def build_pending(keyed: DataFrame, settings: DataFrame, store: TableStore, seed
                   seed_points: DataFrame, run_date: Column) -> DataFrame:
     """Fit and store a curve for every quoted pair with no stored curve.
 
-    Points are written before headers, so an interrupted run leaves only
-    orphan points (no header refers to them) and a rerun refits the pairs.
-    Returns the new headers."""
+    Only the new curves' points are written.  A pair that cannot be fitted gets
+    a header without points, whose status gives the reason.  Returns the new
+    headers."""
     stored_h = store.read("curve_headers", seed_headers)
-    stored_p = stored_points(store, seed_points)
+    prepare_for_new_curves(store, stored_h, seed_points)
     pending = CV.pending_pairs(keyed, stored_h)
     # One small row per pending curve; cut here so the keyed quotes are built once.
     inputs_ = CV.curve_inputs(keyed, pending, settings).checkpoint(eager=True)
-    headers, points = CV.build_curves(inputs_, settings, stored_h, run_date)
-    headers = headers.checkpoint(eager=True)
-    kept = CV.remove_orphan_points(stored_h, stored_p)
-    store.write("curve_points", kept.unionByName(points.join(headers.select("projection_id"),
-                                                             "projection_id", "left_semi"), allowMissingColumns=True))
-    store.write("curve_headers", stored_h.unionByName(headers))
-    return store.read("curve_headers").join(headers.select("projection_id"), "projection_id", "left_semi")
+    return add_fitted(store, stored_h, *CV.build_curves(inputs_, settings, stored_h, run_date))
 
 
 def refit_stale(keyed: DataFrame, settings: DataFrame, store: TableStore, seed_headers: DataFrame,
@@ -41,18 +36,12 @@ def refit_stale(keyed: DataFrame, settings: DataFrame, store: TableStore, seed_h
     in the store; readers take the highest id of a pair as the newest.
     Returns the new headers."""
     stored_h = store.read("curve_headers", seed_headers)
-    stored_p = stored_points(store, seed_points)
+    prepare_for_new_curves(store, stored_h, seed_points)
     newest = CV.latest_fitted_curves(stored_h).select("projection_id")
     stale = (CV.stale_curves_after_revision(keyed, stored_h.join(newest, "projection_id", "left_semi"), settings)
              .select("value_date", "swap_id").distinct())
     inputs_ = CV.curve_inputs(keyed, stale, settings).checkpoint(eager=True)
-    headers, points = CV.build_curves(inputs_, settings, stored_h, run_date)
-    headers = headers.checkpoint(eager=True)
-    kept = CV.remove_orphan_points(stored_h, stored_p)
-    store.write("curve_points", kept.unionByName(points.join(headers.select("projection_id"),
-                                                             "projection_id", "left_semi"), allowMissingColumns=True))
-    store.write("curve_headers", stored_h.unionByName(headers))
-    return store.read("curve_headers").join(headers.select("projection_id"), "projection_id", "left_semi")
+    return add_fitted(store, stored_h, *CV.build_curves(inputs_, settings, stored_h, run_date))
 
 
 def refit_stale_curves(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valora.operators import quotes as Q
-from valora.plans.context import fresh_store, inputs, quarantine
-from valora.plans.ledger import merge_ledger, quote_ledger
+from valora.plans.context import fresh_store, inputs, note_rejects, quarantine
+from valora.plans.ledger import DELIVERY, quote_ledger, record_files
 from valora.store import TableStore
 
 
@@ -25,17 +25,11 @@ def ingest_quote_lines(lines: DataFrame, store: TableStore) -> DataFrame:
     # Quarantine the rejected files' lines first; their reasons come from that
     # (small) copy instead of another pass over the whole batch.
     quarantined = quarantine(store, "quote_quarantine", lines, rejected)
-    rejects = Q.quote_file_rejects(quarantined)
-    old_rejects = store.read("quote_rejects")
-    if old_rejects is not None:
-        rejects = old_rejects.unionByName(rejects).dropDuplicates(["file_name"])
-    store.write("quote_rejects", rejects)
+    note_rejects(store, "quote_rejects", Q.quote_file_rejects(quarantined))
     batch = Q.keyed_from_file_keys(fk, status, with_source=True)
-    old = store.read("quotes")
-    merged = batch if old is None else Q.merge_keyed_quotes(old, batch)
-    out = store.write("quotes", merged.select(*Q.KEYED_COLUMNS, "source_file"))
-    store.write("file_ledger", merge_ledger(store.read("file_ledger"), quote_ledger(lines, status)))
-    return out.select(*Q.KEYED_COLUMNS)
+    store.append("quotes", batch.select(*Q.KEYED_COLUMNS, "source_file"))
+    record_files(store, quote_ledger(lines, status, by=DELIVERY))
+    return store.read("quotes").select(*Q.KEYED_COLUMNS)
 
 
 def ingest_swap_quotes(spark: SparkSession, base_dir: str) -> DataFrame:

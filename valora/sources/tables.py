@@ -110,3 +110,10 @@ class Inputs:
         if name in SCHEMAS:
             return read_table(self.spark, self.base_dir, name)
         raise AttributeError(name)
+
+    def stored(self, name: str) -> DataFrame:
+        """A table that earlier runs left in the folder; empty and typed if there is none."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(self.base_dir, name))
+        if path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+            return getattr(self, name)
+        return self.spark.createDataFrame([], SCHEMAS[name])

@@ -1,16 +1,31 @@
 """A versioned table store on any Hadoop-compatible file system.
 
 Plain Parquet has no MERGE or UPDATE, and overwriting a folder that the
-running plan reads fails.  Each write therefore lands in a new version folder
-``<root>/<table>/v000001`` and readers take the newest version whose commit
-marker (``_SUCCESS``) exists.  A job writes curve points before curve
-headers, and readers reach points through headers, so an interrupted write
-leaves only orphan points, which ``orphan_curve_points`` finds.
+running plan reads fails.  A table is therefore a row of numbered folders: a
+whole version (``v000001``) and what was added since (``a000002``, ...).
+Stored files are never touched again.  A folder counts once its commit marker
+(``_SUCCESS``) exists, so a write that dies half-way changes nothing.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from valora.operators.common import last_wins
+
+# Keyed tables: the key, and what makes one row of a key newer than another.
+# Batches are added as they come; reading picks each key's newest row.
+NEWEST_WINS = {
+    "quotes": (["value_date", "swap_id", "tenor"], ["last_updated", "source_file"]),
+    "contracts": (["contract_no", "value_date"], ["last_updated", "source_file"]),
+}
+# Tables kept in parts, so that a job writes only the part it changes.
+PARTS = {"curve_points": ("fitted_points", "published_points")}
+# A keyed table is written out whole again after this many additions.
+MOST_ADDITIONS = 32
 
 
 class TableStore:
@@ -21,51 +36,69 @@ class TableStore:
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
 
-    def _fs(self, path: str):
-        p = self._Path(path)
-        return p.getFileSystem(self._conf), p
-
-    def _folders(self, table: str) -> list[tuple[int, bool]]:
-        """(version, committed) of every version folder of ``table``."""
-        fs, p = self._fs(f"{self.root}/{table}")
+    def _folders(self, table: str) -> list[tuple[int, str, bool]]:
+        """(number, name, committed) of every folder of ``table``, oldest first."""
+        p = self._Path(f"{self.root}/{table}")
+        fs = p.getFileSystem(self._conf)
         if not fs.exists(p):
             return []
         found = []
         for status in fs.listStatus(p):
             name = status.getPath().getName()
-            if name.startswith("v") and name[1:].isdigit():
-                found.append((int(name[1:]), fs.exists(self._Path(status.getPath(), "_SUCCESS"))))
+            if name[0] in "va" and name[1:].isdigit():
+                found.append((int(name[1:]), name, fs.exists(self._Path(status.getPath(), "_SUCCESS"))))
         return sorted(found)
 
     def versions(self, table: str) -> list[int]:
-        """Committed versions, oldest first."""
-        return [v for v, committed in self._folders(table) if committed]
+        """Numbers of the committed folders, oldest first."""
+        return [number for number, _, committed in self._folders(table) if committed]
 
-    def path(self, table: str, version: int) -> str:
-        return f"{self.root}/{table}/v{version:06d}"
+    def paths(self, table: str) -> list[str]:
+        """The folders that make up ``table`` now: its newest whole version and what was added since."""
+        current: list[str] = []
+        for _, name, committed in self._folders(table):
+            if committed:
+                current = [*(current if name[0] == "a" else []), f"{self.root}/{table}/{name}"]
+        return current
 
     def exists(self, table: str) -> bool:
-        return bool(self.versions(table))
+        return all(self.versions(part) for part in PARTS.get(table, (table,)))
 
     def read(self, table: str, default: DataFrame | None = None) -> DataFrame | None:
-        v = self.versions(table)
-        if not v:
+        if not self.exists(table):
             return default
-        return self.spark.read.parquet(self.path(table, v[-1]))
-
-    def write(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as the next version of ``table`` and return it read back.
+        if table in PARTS:
+            return reduce(DataFrame.unionByName, [self.read(part) for part in PARTS[table]])
+        paths = self.paths(table)
+        rows = self.spark.read.parquet(*paths)
+        if table in NEWEST_WINS and len(paths) > 1:
+            key, order = NEWEST_WINS[table]
+            payload = [c for c in rows.columns if c not in key + order]
+            rows = last_wins(rows, key, order, payload).select(*rows.columns)
+        return rows
 
-        A version becomes visible only once Spark's commit marker exists, so
-        a job that dies mid-write (or loses executors beyond retry) leaves
-        the previous version current and can simply be rerun."""
-        # Number past every folder, committed or not: a write that died half-way
-        # leaves a folder without a commit marker that readers ignore.
+    def _write(self, table: str, df: DataFrame, kind: str, partition_by: list[str] | None = None) -> str:
+        # Number past every folder, committed or not: readers ignore what a dead write left.
         folders = self._folders(table)
-        nxt = (folders[-1][0] + 1) if folders else 1
-        path = self.path(table, nxt)
+        path = f"{self.root}/{table}/{kind}{(folders[-1][0] if folders else 0) + 1:06d}"
         writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        return self.spark.read.parquet(path)
+        (writer.partitionBy(*partition_by) if partition_by else writer).parquet(path)
+        return path
+
+    def write(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+        """Write ``df`` as the whole next version of ``table`` and return it read back."""
+        return self.spark.read.parquet(self._write(table, df, "v", partition_by))
+
+    def append(self, table: str, df: DataFrame) -> None:
+        """Add the rows of ``df`` to ``table`` in files of their own.
+
+        In a keyed table they replace older rows of the same key on reading, so
+        adding the same batch twice changes nothing."""
+        self._write(table, df, "a")
+        if table in NEWEST_WINS and len(self.paths(table)) > MOST_ADDITIONS:
+            self.write(table, self.read(table))
+
+    def create(self, table: str, schema: StructType | str) -> None:
+        """Make an empty, typed ``table`` if it is missing."""
+        if not self.exists(table):
+            self.write(table, self.spark.createDataFrame([], schema))
