@@ -4,10 +4,11 @@ up for the tests, in the feeds' layouts."""
 import os
 import tempfile
 
-from valora.operators import contracts as C
 from valora.operators import quotes as Q
 from valora.operators import sheets as S
-from valora.sources.files import read_contract_files, read_quote_files, read_sheet_files
+from valora.plans.context import fresh_store
+from valora.plans.contracts import load_contract_files
+from valora.sources.files import read_quote_files, read_sheet_files
 
 QUOTES = "VALUE_DATE;IDENTIFIER;PX_LAST\n2023-06-30;SKSW2 ICPL Curncy;0.0404\n2023-06-30;SKSW3 ICPL Curncy;0.0376\n"
 CONTRACTS = ("ContractNo,ValueDate,BirthDate,Sex,VestingAge,Guarantee,PayPeriod,Table\n"
@@ -41,7 +42,7 @@ def test_quote_and_contract_files(spark):
     assert sorted((r.swap_id, r.tenor, float(r.value)) for r in keyed) == [("SKSW", 2, 0.0404), ("SKSW", 3, 0.0376)]
     d2 = tempfile.mkdtemp(prefix="valora-files-")
     _write(d2, "contracts_2023_04_30_1.csv", CONTRACTS)
-    c = C.keyed_contracts(read_contract_files(spark, d2)).collect()
+    c = load_contract_files(spark, d2, fresh_store(spark, "test-csv")).collect()
     assert sorted((r.contract_no, r.pay_period, r.table_code) for r in c) == [(42341, 25, "AP"), (42342, 35, "APG")]
 
 
@@ -75,3 +76,21 @@ def test_stream_raw_quote_files_with_archive(spark):
     assert len(streamed) == 2 and ("SKSW", 3, 0.0376) in streamed
     assert {r.file_name for r in store.read("quote_rejects").collect()} == {"swaps_2023_08_28_120917_3.csv"}
     assert store.read("file_ledger").count() == 3
+
+
+def test_contract_file_with_quotes_and_breaks_loads_and_a_wrong_type_rejects_the_file(spark):
+    # Made-up file contents: odd text in quotes, then files with one wrong field, one field too many, and no record.
+    header = CONTRACTS.splitlines()[0] + "\n"
+    d = tempfile.mkdtemp(prefix="valora-files-")
+    _write(d, "contracts_2023_04_30_1.csv", header + '1,2023-04-30,,"F, ""x""",65.5,1000,25,"A\r\nP\n"\n'
+           '1,2023-04-30,,"F, ""x""",65.5,1000,25,"A\r\nP\n"\n,,1973-04-30," m",,,,""\n')
+    _write(d, "contracts_2023_05_31_2.csv", header + "1,2023-05-31,1973-04-30,F,65,1000,25,AP\n2,2023-05-31,1973-04-30,F,65,10x0,25,AP\n")
+    _write(d, "contracts_2023_06_30_3.csv", header + "1,2023-06-30,1973-04-30,F,65,1000,25,AP,more\n")
+    _write(d, "contracts_2023_07_31_4.csv", header + "1,2023-07-32,1973-04-30,F,65,1000,2.5,AP\n")
+    _write(d, "contracts_2023_08_31_5.csv", header)
+    store = fresh_store(spark, "test-strict")
+    rows = sorted((r.contract_no or 0, r.sex, str(r.vesting_age), r.table_code) for r in load_contract_files(spark, d, store).collect())
+    assert rows == [(0, " m", "None", "")] + [(1, 'F, "x"', "65.5000", "A\r\nP\n")] * 2
+    faults = {r.file_name[-5]: (r.line_no, r.reason, r.n_faults) for r in store.read("contract_file_faults").collect()}
+    assert faults == {"2": (3, "guarantee", 1), "3": (2, "damaged record", 1), "4": (2, "value_date", 1)}
+    assert store.read("contract_file_quarantine").count() == 4

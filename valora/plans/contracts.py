@@ -9,6 +9,8 @@ from valora.operators import cashflows as CF
 from valora.operators import contracts as C
 from valora.plans.context import fresh_store, inputs, note_rejects, quarantine
 from valora.plans.ledger import DELIVERY, contract_ledger, record_files
+from valora.sources.files import CONTRACT_RECORD, contract_records, numbered_records, typed_records
+from valora.sources.tables import CONTRACT_LINES
 from valora.store import TableStore
 
 
@@ -26,6 +28,30 @@ def ingest_contract_lines(lines: DataFrame, store: TableStore) -> DataFrame:
     return store.read("contracts").select(*C.COLUMNS)
 
 
+def accept_contract_records(records: DataFrame, store: TableStore) -> DataFrame:
+    """Typed contract lines of the files whose every field has its column's type.
+
+    Any other file is rejected whole: its records go as text to
+    ``contract_file_quarantine``, its first fault and the number of faulty
+    records to ``contract_file_faults``, and the ledger has it as not accepted."""
+    records = numbered_records(records)
+    typed = typed_records(records, CONTRACT_RECORD)
+    faults = typed.where(F.col("fault").isNotNull()).groupBy("file_name").agg(
+        F.min(F.struct("line_no", "fault")).alias("first"), F.count(F.lit(1)).alias("n_faults")).select(
+        "file_name", "first.line_no", F.col("first.fault").alias("reason"), "n_faults").checkpoint(eager=True)
+    rejected = faults.select("file_name")
+    quarantine(store, "contract_file_quarantine", records, rejected)
+    note_rejects(store, "contract_file_faults", faults)
+    status = rejected.withColumn("accepted", F.lit(False))
+    record_files(store, contract_ledger(records.join(rejected, "file_name", "left_semi"), status, by=DELIVERY))
+    return typed.join(rejected, "file_name", "left_anti").select(*CONTRACT_LINES.names)
+
+
+def load_contract_files(spark: SparkSession, folder: str, store: TableStore) -> DataFrame:
+    """The records of all contract files in ``folder`` that load whole, as typed rows."""
+    return accept_contract_records(contract_records(spark, folder), store).select(*C.COLUMNS)
+
+
 def ingest_contracts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load every arriving contract file into a fresh keyed contract table."""
     return ingest_contract_lines(inputs(spark, base_dir).contract_lines, fresh_store(spark, "contracts"))
