@@ -8,6 +8,7 @@ import math
 import os
 
 import duckdb
+from pyspark.sql import functions as F
 
 TABLES = ["quote_lines", "contract_lines", "sheet_lines", "curve_headers", "curve_points", "curve_settings",
           "mortality_bases"]
@@ -55,3 +56,9 @@ def assert_same(spark_df, base_dir: str, sql: str):
     assert len(got) == len(exp), f"{len(got)} rows, expected {len(exp)}"
     for a, b in zip(got, exp):
         assert a == b, f"{a} != {b}"
+
+
+def fingerprint(df):
+    """Row count and order-free hash of a table, for tables too large to collect."""
+    hashed = df.select(F.xxhash64(*sorted(df.columns)).cast("decimal(38,0)").alias("h"))
+    return tuple(hashed.agg(F.count("h"), F.sum("h")).first())

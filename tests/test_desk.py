@@ -5,6 +5,7 @@ import os
 import numpy as np
 from pyspark.sql import functions as F
 
+from tests.compare import fingerprint
 from tests.conftest import data_dir
 from valora.functions import smith_wilson as sw
 from valora.plans import quotes as PQ
@@ -17,11 +18,6 @@ def _rows(df):
     return sorted(map(tuple, df.collect()), key=repr)
 
 
-def _print(df):
-    """Row count and order-free fingerprint of a table."""
-    return tuple(df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*sorted(df.columns)).cast("decimal(38,0)"))).first())
-
-
 def _files(store, table):
     """Every data file of a table with its time of writing."""
     found = {}
@@ -38,10 +34,10 @@ def test_desk_starts_from_nothing_and_a_repeated_round_changes_nothing(spark):
     for part in (early, ~early):
         feeds = [x.where(part) for x in (inp.quote_lines, inp.sheet_lines, inp.contract_lines)]
         run_round(store, *feeds, inp.curve_settings, inp.mortality_bases)
-    before = {t: _print(store.read(t)) for t in tables}
+    before = {t: fingerprint(store.read(t)) for t in tables}
     run_round(store, *feeds, inp.curve_settings, inp.mortality_bases)
     for t in tables:
-        assert before[t] == _print(store.read(t)), t
+        assert before[t] == fingerprint(store.read(t)), t
     heads = store.read("curve_headers").orderBy("projection_id").collect()
     assert [h.projection_id for h in heads] == list(range(len(heads)))
     assert {h.verified_by for h in heads} == {None, "PUBLISHED"} and before["cashflows"][0] > 0

@@ -33,22 +33,26 @@ def bases_table(bases: DataFrame) -> DataFrame:
     return bases.dropDuplicates(["table_code", "sex"])
 
 
+def payable(contracts: DataFrame, bases: DataFrame, at: str = "value_date") -> DataFrame:
+    """Contracts that can still pay on the date ``at``, with their survival law (a, b, c),
+    ``age`` in whole months and first and last payment month, counted from that date.
+    Contracts with a NULL used field or no basis drop out."""
+    usable = contracts.where(reduce(lambda acc, c: acc & F.col(c).isNotNull(), [*USED, at], F.lit(True)))
+    b = broadcast_if_small(bases_table(bases))
+    j = usable.join(b, ["table_code", "sex"], "inner").withColumn("age", whole_months(F.col(at), F.col("birth_date")))
+    z = F.col("vesting_age").cast("int")
+    return (j.withColumn("m_start", F.greatest(F.lit(0), z * 12 - F.col("age")))
+            .withColumn("m_end", (z + F.col("pay_period")) * 12 - F.col("age") - 1)
+            .where(F.col("m_end") >= F.col("m_start")))
+
+
 def project_cashflows(contracts: DataFrame, bases: DataFrame) -> DataFrame:
     """One row per contract and projection month: contract_no, value_date,
     table_code, sex, month, benefit.  Contracts with a NULL used field or no
     basis give no rows."""
-    usable = contracts.where(reduce(lambda acc, c: acc & F.col(c).isNotNull(), USED, F.lit(True)))
-    b = broadcast_if_small(bases_table(bases))
-    j = usable.join(b, ["table_code", "sex"], "inner")
-    age = whole_months(F.col("value_date"), F.col("birth_date"))
-    z = F.col("vesting_age").cast("int")
-    start = F.greatest(F.lit(0), z * 12 - F.col("age"))
-    end = (z + F.col("pay_period")) * 12 - F.col("age") - 1
-    shaped = (j.withColumn("age", age)
-              .withColumn("m_start", start).withColumn("m_end", end)
-              .where(F.col("m_end") >= F.col("m_start")))
-    months = shaped.select("contract_no", "value_date", "table_code", "sex", "age", "guarantee", "a", "b", "c",
-                           F.explode(F.sequence("m_start", "m_end")).alias("month"))
+    months = payable(contracts, bases).select(
+        "contract_no", "value_date", "table_code", "sex", "age", "guarantee", "a", "b", "c",
+        F.explode(F.sequence("m_start", "m_end")).alias("month"))
     t = F.col("month") / F.lit(12.0)
     x = F.col("age") / F.lit(12.0)
     benefit = F.col("guarantee").cast("double") * survival(F.col("a"), F.col("b"), F.col("c"), x, t)

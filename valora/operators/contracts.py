@@ -73,6 +73,16 @@ def merge_keyed_contracts(target: DataFrame, batch: DataFrame) -> DataFrame:
     return untouched.unionByName(last_wins(contested, KEY, ["last_updated", "source_file"], ATTRS).select(*cols))
 
 
+def first_and_final_versions(lines: DataFrame) -> DataFrame:
+    """Per key the version that arrived first in an accepted file and the one that
+    arrived last (ties: smaller and greater file name), as structs of the other columns."""
+    accepted = contract_file_status(contract_file_keys(lines)).where("accepted").select("file_name")
+    version = F.struct("received_at", "file_name", F.struct(*ATTRS).alias("v"))
+    return lines.join(accepted, "file_name", "left_semi").groupBy(*KEY).agg(
+        F.min(version).alias("first"), F.max(version).alias("final")).select(
+        *KEY, F.col("first.v").alias("first"), F.col("final.v").alias("final"))
+
+
 def contract_file_rejects(lines: DataFrame) -> DataFrame:
     n_null = (lines.where(_null_key()).select("file_name", "line_no").distinct()
               .groupBy("file_name").agg(F.count(F.lit(1)).alias("n_null_key")))

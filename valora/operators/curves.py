@@ -182,6 +182,24 @@ def fit_given_alpha(inputs: DataFrame, settings: DataFrame, alpha: float = 0.1,
     return pts.join(keys, "curve_key").select("value_date", "swap_id", "month", "spot", "price")
 
 
+def curves_as_of(keyed: DataFrame, settings: DataFrame, dates: DataFrame, swap_ids: list[str]) -> DataFrame:
+    """The liquid-tenor quotes behind each curve on each date: those of the curve
+    id's latest quoted date up to it.
+
+    One row per ``value_date`` of ``dates`` and curve id, with ``quote_date`` and
+    the quotes as arrays.  Dates before a curve's first quotes give no row."""
+    quotes = keyed.where(F.col("swap_id").isin(swap_ids))
+    quoted = curve_inputs(quotes, quotes.select("value_date", "swap_id").distinct(), settings).checkpoint(eager=True)
+    # Both sides are distinct dates per curve id, so the window stays small at any data size.
+    known = quoted.select("swap_id", F.col("value_date").alias("quote_date"), F.lit(None).cast("date").alias("value_date"))
+    wanted = dates.select("value_date").distinct().withColumn("swap_id", F.explode(F.array(*map(F.lit, swap_ids))))
+    line = known.unionByName(wanted, allowMissingColumns=True)
+    up_to = Window.partitionBy("swap_id").orderBy(F.coalesce("quote_date", "value_date"), F.col("quote_date").isNull())
+    latest = line.withColumn("quote_date", F.last("quote_date", ignorenulls=True).over(up_to))
+    pairs = latest.where(F.col("value_date").isNotNull() & F.col("quote_date").isNotNull())
+    return pairs.join(quoted.withColumnRenamed("value_date", "quote_date"), ["swap_id", "quote_date"])
+
+
 def build_curves(inputs: DataFrame, settings: DataFrame, stored_headers: DataFrame, run_date,
                  horizon: int = HORIZON_MONTHS) -> tuple[DataFrame, DataFrame]:
     """New fitted curves for ``inputs``: (headers, points) ready to store.
@@ -198,11 +216,28 @@ def build_curves(inputs: DataFrame, settings: DataFrame, stored_headers: DataFra
         "projection_id", "value_date", "swap_id", F.col("alpha").cast("decimal(20,12)").alias("alpha"),
         F.to_json(F.struct("par_rates", "par_maturities")).alias("request_parameters"),
         F.lit(run_date).cast("date").alias("last_updated"), F.when(F.col("status") != "OK", F.col("status")).alias("verified_by"))
-    pts = evaluate(fitted.where(F.col("alpha").isNotNull()), settings, "projection_id", horizon)
-    points = pts.select(
+    return headers, stored_form(evaluate(fitted.where(F.col("alpha").isNotNull()), settings, "projection_id", horizon))
+
+
+def stored_form(points: DataFrame) -> DataFrame:
+    """Evaluated points as the curve store keeps them."""
+    return points.select(
         "projection_id", "month", (F.col("month") / F.lit(12.0)).alias("maturity"),
         F.col("spot").cast("decimal(20,12)").alias("spot_value"), F.col("price").cast("decimal(20,12)").alias("price"))
-    return headers, points
+
+
+def recorded_inputs(headers: DataFrame) -> DataFrame:
+    """What each stored fitted curve was fitted from: its alpha and its request's
+    pairs as arrays; ``reason`` says why a curve cannot be fitted from them."""
+    pairs = decode_request_parameters(headers).groupBy("projection_id").agg(
+        F.sort_array(F.collect_list(F.struct("position", "tenor", "par_rate"))).alias("p"))
+    heads = fitted_headers(headers).select("projection_id", "value_date", "swap_id", F.col("alpha").cast("double").alias("alpha"))
+    incomplete = F.exists("p", lambda q: q.tenor.isNull() | q.par_rate.isNull() | (q.tenor < 1))
+    reason = (F.when(F.col("alpha").isNull() | (F.col("alpha") <= 0), "NO_ALPHA")
+              .when(F.col("p").isNull() | incomplete, "NO_REQUEST"))
+    return heads.join(pairs, "projection_id", "left").select(
+        "projection_id", "value_date", "swap_id", "alpha", F.col("p.par_rate").alias("par_rates"),
+        F.col("p.tenor").alias("par_maturities"), reason.alias("reason"))
 
 
 def decode_request_parameters(headers: DataFrame) -> DataFrame:

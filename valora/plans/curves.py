@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from valora.operators import curves as CV
 from valora.operators import quotes as Q
 from valora.plans.context import data_run_date, fresh_store, inputs
-from valora.plans.curve_store import add_fitted, prepare_for_new_curves
+from valora.plans.curve_store import FITTED, PUBLISHED, add_fitted, prepare_for_new_curves, take_over, with_residual
 from valora.store import TableStore
 
 SPOT_MONTHS = (12, 60, 120, 240, 600)
@@ -44,6 +44,35 @@ def refit_stale(keyed: DataFrame, settings: DataFrame, store: TableStore, seed_h
     return add_fitted(store, stored_h, *CV.build_curves(inputs_, settings, stored_h, run_date))
 
 
+def repair_points(store: TableStore, headers: DataFrame, seed_points: DataFrame, settings: DataFrame) -> DataFrame:
+    """Rebuild the points of every stored fitted curve from its recorded request and alpha.
+
+    Points without a header go; published curves keep theirs.  A fitted curve
+    that cannot be rebuilt also keeps its points and is listed in
+    ``curves_not_rebuilt`` with the reason.  A second repair changes nothing.
+    Returns all points as stored."""
+    take_over(store, headers, seed_points)
+    requests = CV.recorded_inputs(headers).checkpoint(eager=True)
+    usable = requests.where(F.col("reason").isNull())
+    # A fit at month 0 alone tells cheaply which systems have a solution.
+    solved = CV.evaluate(usable, settings, "projection_id", horizon=0).select("projection_id").checkpoint(eager=True)
+    not_rebuilt = requests.join(solved, "projection_id", "left_anti")
+    store.write("curves_not_rebuilt", not_rebuilt.select("projection_id", F.coalesce("reason", F.lit("SINGULAR")).alias("reason")))
+    rebuilt = CV.stored_form(CV.evaluate(usable.join(solved, "projection_id", "left_semi"), settings, "projection_id"))
+    for part, new in ((PUBLISHED, None), (FITTED, with_residual(rebuilt))):
+        points = CV.distinct_points(CV.remove_orphan_points(headers, store.read(part)))
+        store.write(part, points if new is None else points.join(solved, "projection_id", "left_anti").unionByName(new))
+    return store.read("curve_points")
+
+
+def repair_curve_points(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All stored curve points after rebuilding those of the fitted curves."""
+    inp = inputs(spark, base_dir)
+    points = repair_points(fresh_store(spark, "repair"), inp.curve_headers, inp.curve_points, inp.curve_settings)
+    return points.select("projection_id", "month", "maturity", F.col("spot_value").cast("double").alias("spot_value"),
+                         F.col("price").cast("double").alias("price"))
+
+
 def refit_stale_curves(spark: SparkSession, base_dir: str) -> DataFrame:
     """Refit, with the current keyed quotes, the newest fitted curves whose
     liquid inputs were revised after they were written."""
