@@ -11,14 +11,18 @@ from valora.llm.extraction import extract_pages
 from valora.llm.language_id import identify_languages
 from valora.llm.language_model import score_texts
 from valora.llm.packing import pack_documents
+from valora.llm.phrases import find_phrases
 from valora.llm.quality import learn_quality, score_quality
 from valora.llm.search import top_inner_products
 from valora.llm.sharding import shard_by_bytes
 from valora.llm.similarity import link_similar_texts
+from valora.llm.toxicity import learn_toxicity, score_toxicity
 from valora.llm.training_order import training_order
+from valora.llm.vector_codes import encode_vectors
 from valora.session import ship_package
 
 GOOD_SCORE = 0.7
+TOXIC_SCORE = 0.5
 #: Later documents come as new shards, so the shard count is one of the run's settings.
 SHARDS = 8
 
@@ -94,3 +98,22 @@ def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
 def shuffled_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """All documents' token ids written in training order, and where each sequence lies."""
     return training_order(read_table(spark, base_dir, "documents")).drop("ids")
+
+
+def vector_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every vector in eight bytes, for search in memory; labels whose vectors lose much stand out."""
+    return encode_vectors(read_table(spark, base_dir, "embeddings"))
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's probability of being abusive, learned from the labelled ones."""
+    learned = id_remainder("doc_id", 5) != 0
+    docs = read_table(spark, base_dir, "documents")
+    model = learn_toxicity(docs, read_table(spark, base_dir, "labels"), learned)
+    scores = score_toxicity(docs.withColumn("held_out", ~learned), model, keep=("doc_id", "held_out"))
+    return scores.withColumn("predicted", (F.col("score") >= TOXIC_SCORE).cast("int"))
+
+
+def common_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The strongest collocations of every language, as candidates for a phrase vocabulary."""
+    return find_phrases(read_table(spark, base_dir, "documents"))
