@@ -3,7 +3,7 @@
 Texts with equal shingle sets are one set from the start.  Two other sets can
 only be similar if each has few shingles that the other lacks, so a set with
 more shingles of its own than that has no partner at all and leaves early.  The
-others are looked up by their rarest shared shingles: in any order of all
+others are looked up by their rarest shingles: in any order of all
 shingles, similar sets meet within the first few, and with rare ones first, a
 passage that many texts share does not bring them together.  Sets that meet form
 clusters, clusters are cut into size-banded tiles of bounded rows, and pairs of
@@ -23,11 +23,18 @@ from pyspark.sql import functions as F
 from valora.llm.common import checkpointed, sorted_groups
 from valora.llm.components import connected_components
 from valora.llm.words import hash_words, mix
+from valora.operators.common import broadcast_if_small
 
 #: Shingles that are counted first, as a multiple of those that similar sets may lack.
 #: A set with more unique shingles among them than it may lack in all is done; more would find more of these sets.
 FIRST_COUNTED = 1.5
 BITMAP_WORDS = 16
+#: Lists of at most so many rows (16 to 24 bytes each) are sent to every executor.
+LIST_ROWS = 1_000_000
+#: Counters that tell rare shingles from frequent ones, and the parts in which they are added up.
+BUCKETS, SLICES = 1 << 20, 64
+#: Shingles that are counted exactly to find the rarest, as a multiple of those that similar sets may lack.
+COUNTED_AGAIN = 2.5
 #: Rows of a tile; a task compares two tiles at a time.
 TILE_ROWS = 128
 
@@ -171,20 +178,75 @@ def _without_loners(sets: DataFrame, shingles: DataFrame, percent: int) -> DataF
     return sets.join(own, "_set", "left").where(F.coalesce("_own", F.lit(0)) <= _may_lack(percent)).drop("_own")
 
 
-def _rarest_shared(shingles: DataFrame, percent: int) -> DataFrame:
+def _bucket_sums(column: str, add):
+    """Sum a table of counters over a task's rows and return it in slices."""
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in add(batches, column):
+            for number, part in rows:
+                yield pa.RecordBatch.from_arrays([pa.array([number], pa.int32()), pa.array([part.astype(np.int64).tobytes()])], ["_slice", "_counts"])
+    return sums
+
+
+def _count_shingles(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[list[tuple[int, np.ndarray]]]:
+    counts = np.zeros(BUCKETS, np.int64)
+    for batch in batches:
+        counts += np.bincount(_buckets(batch[column].flatten().to_numpy().view(np.uint64)), minlength=BUCKETS)
+    yield list(enumerate(np.split(counts, SLICES)))
+
+
+def _add_slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[list[tuple[int, np.ndarray]]]:
+    for rows in sorted_groups(batches, "_slice"):
+        yield [(rows["_slice"][0].as_py(), sum(np.frombuffer(x.as_py(), np.int64) for x in rows[column]))]
+
+
+def _buckets(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - BUCKETS.bit_length() + 1)).astype(np.int64)
+
+
+def _seldom_buckets(shingles: DataFrame, share: float) -> np.ndarray:
+    """Which buckets of shingles hold the fewest, together at most ``share`` of all."""
+    slices = (shingles.select("_shingles").mapInArrow(_bucket_sums("_shingles", _count_shingles), "_slice int, _counts binary")
+              .repartition("_slice").sortWithinPartitions("_slice").mapInArrow(_bucket_sums("_counts", _add_slices), "_slice int, _counts binary"))
+    counts = np.zeros((SLICES, BUCKETS // SLICES), np.int64)
+    for row in slices.collect():
+        counts[row._slice] = np.frombuffer(row._counts, np.int64)
+    counts = counts.ravel()
+    order = np.argsort(counts, kind="stable")
+    seldom = np.zeros(BUCKETS, bool)
+    seldom[order[np.cumsum(counts[order]) <= share * counts.sum()]] = True
+    return seldom
+
+
+def _rarest(shingles: DataFrame, percent: int) -> DataFrame:
     """``_set`` and ``_key``, the shingles of which similar sets have at least one in common.
 
-    With all shingles in one order, rare ones first, two similar sets meet
-    within the first ones, one more than a set may lack.  A set's unique
-    shingles come first of all and meet nothing.
+    With all shingles in one order, two similar sets meet within the first ones,
+    one more than a set may lack.  Any order is right; with rare shingles first, few
+    other sets meet.  Here shingles of seldom buckets come first, by the number of sets
+    that have them, and then the others by their hash.  So only the first kind is moved
+    to be counted, and a set's unique shingles among them take places but meet nothing.
     """
-    rows = shingles.select("_set", F.explode("_shingles").alias("_key"))
+    seldom = _seldom_buckets(shingles, COUNTED_AGAIN * (100 - percent) / 100)
+
+    def firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            first, others, places = [], [], []
+            for values in batch["_shingles"]:
+                own = values.values.to_numpy().view(np.uint64)
+                rare = seldom[_buckets(own)]
+                places.append(len(own) * (100 - percent) // 100 + 1)
+                first.append(own[rare])
+                others.append(own[~rare][:max(0, places[-1] - int(rare.sum()))])
+            yield pa.RecordBatch.from_arrays([batch["_set"], _long_lists(first), _long_lists(others), pa.array(places, pa.int32())],
+                                             ["_set", "_rare", "_others", "_places"])
+    chosen = checkpointed(shingles.select("_set", "_shingles").mapInArrow(firsts, "_set long, _rare array<long>, _others array<long>, _places int"))
+    rows = chosen.select("_set", F.explode("_rare").alias("_key"))
     shared = rows.groupBy("_key").agg(F.count(F.lit(1)).alias("_sets")).where("_sets > 1")
-    ordered = (rows.join(shared, "_key").groupBy("_set").agg(F.sort_array(F.collect_list(F.struct("_sets", "_key"))).alias("_shared"))
-               .join(shingles.select("_set", "n_shingles"), "_set"))
-    places = (_may_lack(percent) + 1 - (F.col("n_shingles") - F.size("_shared"))).cast("int")
-    return (ordered.withColumn("_places", places).where("_places > 0")
-            .select("_set", F.explode(F.slice("_shared", F.lit(1), F.col("_places"))).alias("_first")).select("_set", "_first._key"))
+    ordered = rows.join(shared, "_key").groupBy("_set").agg(F.sort_array(F.collect_list(F.struct("_sets", "_key"))).alias("_shared"))
+    left = (F.col("_places") - (F.size("_rare") - F.size("_shared"))).cast("int")
+    counted = (ordered.join(chosen.select("_set", "_rare", "_places"), "_set").withColumn("_left", left).where("_left > 0")
+               .select("_set", F.explode(F.slice("_shared", F.lit(1), F.col("_left"))).alias("_first")).select("_set", "_first._key"))
+    return counted.unionByName(chosen.select("_set", F.explode("_others").alias("_key")))
 
 
 def link_similar_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 5,
@@ -207,19 +269,20 @@ def link_similar_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
 
     distinct = sets.where("_set is not null").groupBy("_set").agg(F.min("_hash").alias("_hash"), F.max("n_shingles").alias("n_shingles"))
     partners = checkpointed(_without_loners(distinct, sets, percent))
-    shingles = (docs.join(partners.select("_hash", "_set"), "_hash").select("_set", "_text")
+    # Texts and shingles are large and the lists that they meet are short: these move if their size allows.
+    wanted = broadcast_if_small(partners.select("_hash", "_set"), LIST_ROWS)
+    shingles = (docs.join(wanted, "_hash").select("_set", "_text")
                 .mapInArrow(_sorted_shingles(width), "_set long, _shingles array<long>"))
     shingles = checkpointed(shingles.groupBy("_set").agg(F.first("_shingles").alias("_shingles"))
                             .withColumn("n_shingles", F.size("_shingles")))
-    shingles = checkpointed(_without_loners(shingles, shingles.withColumnRenamed("_shingles", "_counted"), percent))
-
-    looked_up = checkpointed(_rarest_shared(shingles, percent))
+    looked_up = checkpointed(_rarest(shingles, percent))
     firsts = looked_up.groupBy("_key").agg(F.min("_set").alias("_first"), F.max("_set").alias("_last")).where("_first < _last")
     met = looked_up.join(firsts.drop("_last"), "_key").where("_set <> _first").select("_set", "_first").distinct()
     clusters = connected_components(met, "_set", "_first")
     clusters = clusters.union(clusters.select("root", "root").distinct()).toDF("_set", "_cluster")
     members = checkpointed(clusters.join(partners, "_set"))
-    tiles = _tile_pairs(members.select("_set", "_cluster", "n_shingles"), percent).join(shingles.drop("n_shingles"), "_set")
+    tiles = checkpointed(_tile_pairs(members.select("_set", "_cluster", "n_shingles"), percent))
+    tiles = shingles.drop("n_shingles").join(broadcast_if_small(tiles, LIST_ROWS), "_set")
     links = (tiles.repartition("_tiles").sortWithinPartitions("_tiles").mapInArrow(_tile_links(percent), "a long, b long"))
 
     roots = connected_components(links, "a", "b")
