@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from valora.llm.common import checkpointed
 from valora.llm.decontamination import find_benchmark_passages
 from valora.llm.language_id import UNDETERMINED, identify_languages
 from valora.llm.packing import pack_documents
@@ -27,9 +28,9 @@ LEAST_QUALITY = 0.5
 LEAST_AGREEMENT = 0.35
 
 
-def _whole(docs: DataFrame) -> DataFrame:
+def _whole(docs: DataFrame, *more: Column) -> DataFrame:
     """Each document as one value beside its text, so that no column of it can clash with a result."""
-    return docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_document"), F.col("text"))
+    return docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_document"), F.col("text"), *more)
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -48,12 +49,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """One document of each group that similar texts link; texts are similar if they share 80 % of their five-word shingles.
 
-    ``docs`` is read from files, so a row has the same number each time.
+    Rows are told apart by their place in the files that ``docs`` is read from, which
+    stays the same however the files are split; other rows are written down first.
     """
-    numbered = docs.withColumn("_number", F.monotonically_increasing_id())
-    links = link_similar_texts(numbered, doc_id="_number")
-    copies = links.where(F.col("_number") != F.col("component_id")).select("_number")
-    return numbered.join(copies, "_number", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
+    if docs.inputFiles():
+        numbered = _whole(docs, F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("_row"))
+    else:
+        numbered = checkpointed(_whole(docs, F.monotonically_increasing_id().alias("_row")))
+    links = link_similar_texts(numbered, doc_id="_row")
+    copies = links.where(F.col("_row") != F.col("component_id")).select("_row")
+    return numbered.join(copies, "_row", "left_anti").select("_document.*")
 
 
 def keep_clear_of_benchmarks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
