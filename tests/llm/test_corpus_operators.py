@@ -189,6 +189,19 @@ def test_articles_stay_when_what_is_around_them_is_named_like_a_sidebar(around,
     assert extract_main_text("<body>" + others) == "Short text, here."
 
 
+def test_short_articles_stay_among_long_comments_and_footers():
+    article = "<div><h2>Title</h2><p>A short text, no more.</p></div>"
+    for around in ("<div class=comments>{}</div>", "<footer>{}</footer>", "<div id=page-footer>{}</div>"):
+        page = f"<body>{article}{around.format('<p>Nice, nice, and a rather long remark on it.</p>' * 30)}"
+        assert extract_main_text(page) == "Title\nA short text, no more."
+
+
+def test_everyday_words_and_headers_inside_an_article_stay():
+    page = ("<body><header><p>Site</p></header><article><header><h1>Headline</h1></header><p class=share-price>Shares fell, again.</p><p>Text, more text.</p>"
+            "<p class=social-history>History, too.</p><div class=share-buttons>Tell a friend</div></article>")
+    assert extract_main_text(page) == "Headline\nShares fell, again.\nText, more text.\nHistory, too."
+
+
 def test_benchmark_items_without_an_id_are_found(spark):
     benchmark = spark.createDataFrame([(None, "one two three"), (1, "three four")], "item_id long, text string")
     docs = spark.createDataFrame([(1, "x one two three four"), (2, "one two three"), (3, "one")], "doc_id long, text string")

@@ -30,8 +30,12 @@ DROPPED_NAMES = frozenset(
 # Those of them whose text is never a page's own, whatever it holds.
 UNREAD_TAGS = frozenset(
     "button canvas datalist head iframe input noscript object script select style svg template textarea title video audio".split())
-# Names of places that can hold more text than the article does.
-OTHERS_NAMES = frozenset("comment comments disqus promo promotion related replies respond sponsor sponsored".split())
+# Names of places that can hold more text than the article does, so their size says nothing for them.
+OTHERS_NAMES = frozenset("comment comments copyright disqus footer promo promotion related replies respond sponsor sponsored".split())
+# Names that are also everyday words: they only count beside words that speak of the page's furniture.
+EVERYDAY_NAMES = frozenset("share social".split())
+FURNITURE = DROPPED_NAMES | frozenset(
+    "article bar block bottom box button buttons container entry icon icons item items link links list media network networks post row top wrap wrapper".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 BLOCK_TAGS = frozenset(
     "address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr html li main ol p "
@@ -43,23 +47,35 @@ ENDED_BY = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}),
             "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}), "option": ({"option"}, {"select"})}
 # What an element's own tag says about it.
 TAG_POINTS = {"article": 50.0, "main": 30.0, "section": 5.0, "body": -5.0, "html": -10.0}
+OTHERS = 0.9
 _P, _NOT_P, _CELLS = ("p",), BLOCK_TAGS - {"p"}, frozenset(("td", "th", "table"))
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
-def _most_allowed(tag: str, attrs: list[tuple[str, str | None]]) -> float:
-    """The part of a page's text up to which an element is dropped for what its tag and attributes say; 0 if they say nothing."""
+def _is_marked(parts: list[str]) -> bool:
+    """Whether the words of a class or id name something that stands around an article."""
+    found = DROPPED_NAMES.intersection(parts)
+    if not found or parts[0] in ("with", "has", "no", "without"):
+        return False
+    return not found <= EVERYDAY_NAMES or FURNITURE.issuperset(parts)
+
+
+def _most_allowed(tag: str, attrs: list[tuple[str, str | None]], in_article: bool) -> float:
+    """The part of a page's text up to which an element is dropped for what its tag and attributes say.
+
+    0 if they say nothing, ``OTHERS`` if it goes whatever it holds as long as there is text elsewhere."""
     if tag in UNREAD_TAGS:
         return 1.0
     if tag in ("html", "body", "article", "main"):
         return 0.0
-    allowed = 0.5 if tag in DROPPED_TAGS else 0.0
+    # The header of an article holds its headline.
+    allowed = OTHERS if tag == "footer" else 0.5 if tag in DROPPED_TAGS and not (tag == "header" and in_article) else 0.0
     for name, value in attrs:
         if name in ("class", "id"):
             for word in (value or "").split():
                 parts = [p.lower() for p in _NAME.findall(word)]
-                if not DROPPED_NAMES.isdisjoint(parts) and parts[0] not in ("with", "has", "no", "without"):
-                    allowed = max(allowed, 0.5 if OTHERS_NAMES.isdisjoint(parts) else 0.9)
+                if _is_marked(parts):
+                    allowed = max(allowed, 0.5 if OTHERS_NAMES.isdisjoint(parts) else OTHERS)
         elif (name == "hidden" or name == "aria-hidden" and value == "true"
               or name == "style" and re.search(r"display\s*:\s*none", value or "", re.I)
               or name == "role" and value in ("navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert")):
@@ -103,7 +119,7 @@ class PageTree(HTMLParser):
             return
         self.tags.append(tag)
         self.parents.append(parent)
-        self.allowed.append(_most_allowed(tag, attrs))
+        self.allowed.append(_most_allowed(tag, attrs, any(self.tags[i] in ("article", "main") for i in self.open)))
         self.unread.append(self.unread[parent] or tag in UNREAD_TAGS)
         self.open.append(len(self.tags) - 1)
 
@@ -121,6 +137,7 @@ class PageTree(HTMLParser):
 
     def _judge(self) -> list[bool]:
         """Which elements are dropped: the marked ones, but not those around most of the page's text, whose children are judged instead.
+        Comments, footers and the like go however long they are, unless they hold the headline or all there is.
 
         The page's text is what stands in articles, or else in paragraphs, or else anywhere, without links.
         """
@@ -137,11 +154,21 @@ class PageTree(HTMLParser):
         held = [0] * n
         for node, size in sizes:
             held[node] += size * (ranks[node] >= best)
+        titled = [tag in ("h1", "main") for tag in self.tags]
+        plain = [0] * n  # text outside links and marked elements
+        marked = [False] * n
+        for node in range(1, n):
+            marked[node] = marked[self.parents[node]] or self.allowed[node] > 0
+        for node, size in sizes:
+            plain[node] += size * (not marked[node])
         for node in range(n - 1, 0, -1):
             held[self.parents[node]] += held[node]
+            titled[self.parents[node]] |= titled[node]
+        elsewhere = sum(plain) > 0
         dropped = self.unread[:]
         for node in range(1, n):
-            dropped[node] |= dropped[self.parents[node]] or self.allowed[node] > 0 and held[node] <= self.allowed[node] * held[0]
+            foreign = self.allowed[node] == OTHERS and elsewhere and not titled[node]
+            dropped[node] |= dropped[self.parents[node]] or foreign or self.allowed[node] > 0 and held[node] <= self.allowed[node] * held[0]
         return dropped
 
 
