@@ -122,8 +122,8 @@ def calibrate(inputs: DataFrame, settings: DataFrame) -> DataFrame:
 CURVES_PER_FRAME = 1024
 
 
-def _evaluate_batches(horizon: int):
-    months = np.arange(horizon + 1, dtype=np.int32)
+def _evaluate_batches(horizon: int, step: int):
+    months = np.arange(0, horizon + 1, step, dtype=np.int32)
 
     def frame(keys, prices, spots) -> pd.DataFrame:
         return pd.DataFrame({"curve_key": np.repeat(np.asarray(keys, dtype=np.int64), months.size),
@@ -157,27 +157,27 @@ EVALUATED = T.StructType([
 
 
 def evaluate(inputs_with_alpha: DataFrame, settings: DataFrame, key: str,
-             horizon: int = HORIZON_MONTHS) -> DataFrame:
-    """Discount prices and spots on months 0..horizon, one row per curve and
+             horizon: int = HORIZON_MONTHS, step: int = 1) -> DataFrame:
+    """Discount prices and spots on every ``step``-th month of 0..horizon, one row per curve and
     month, keyed by the integer column ``key`` of the input.  NumPy emits flat
     columns, so the Arrow transfer carries plain numbers.  Curves whose
     system is singular give no rows; the spot at month 0 is NULL."""
     cols = [F.col(key).cast("bigint").alias("curve_key"), "alpha", "par_rates", "par_maturities", *DEFAULTS]
     ship_package(inputs_with_alpha.sparkSession)
     prepared = _spread(with_parameters(inputs_with_alpha, settings)).select(*cols)
-    out = prepared.mapInPandas(_evaluate_batches(horizon), EVALUATED)
+    out = prepared.mapInPandas(_evaluate_batches(horizon, step), EVALUATED)
     spot = F.col("spot")
     return out.select(F.col("curve_key").alias(key), "month", F.when(~F.isnan(spot), spot).alias("spot"), "price")
 
 
 def fit_given_alpha(inputs: DataFrame, settings: DataFrame, alpha: float = 0.1,
-                    horizon: int = HORIZON_MONTHS) -> DataFrame:
+                    horizon: int = HORIZON_MONTHS, step: int = 1) -> DataFrame:
     """Spot and price on the monthly grid for every curve with a fixed alpha.
 
     Curves get a temporary integer key (checkpointed, one row per curve) so
     the grid rows carry a number instead of the (date, id) strings."""
     keyed = inputs.withColumn("curve_key", F.monotonically_increasing_id()).checkpoint(eager=True)
-    pts = evaluate(keyed.withColumn("alpha", F.lit(float(alpha))), settings, "curve_key", horizon)
+    pts = evaluate(keyed.withColumn("alpha", F.lit(float(alpha))), settings, "curve_key", horizon, step)
     keys = keyed.select("curve_key", "value_date", "swap_id")
     return pts.join(keys, "curve_key").select("value_date", "swap_id", "month", "spot", "price")
 
@@ -332,3 +332,20 @@ def stale_curves_after_revision(keyed: DataFrame, headers: DataFrame, settings:
     j = fitted.join(q, ["value_date", "swap_id"]).where(F.col("quote_day") > F.col("curve_updated"))
     return j.groupBy("projection_id", "value_date", "swap_id").agg(
         F.count_distinct("tenor").cast("bigint").alias("n_revised"))
+
+
+def errors_on_unused_quotes(keyed: DataFrame, settings: DataFrame, alpha: float = 0.1) -> DataFrame:
+    """How far curves fitted through their liquid tenors are from the other quotes of
+    the same day, in basis points per curve id and tenor (1 to 150 years)."""
+    pair = ["value_date", "swap_id"]
+    liquid = liquid_tenors(keyed.select(*pair).distinct(), settings)
+    inputs = curve_inputs(keyed, keyed.select(*pair).distinct(), settings)
+    yearly = fit_given_alpha(inputs, settings, alpha, step=12).where("month > 0")
+    annuity = F.sum("price").over(Window.partitionBy(*pair).orderBy("month"))  # at most 150 rows a curve
+    implied = yearly.select(*pair, (F.col("month") / 12).cast("int").alias("tenor"), ((1 - F.col("price")) / annuity).alias("implied"))
+    unused = with_parameters(keyed.join(liquid, [*pair, "tenor"], "left_anti"), settings)
+    error = (F.col("implied") - (F.col("value").cast("double") - F.col("cra_bps") / 10_000)) * 10_000
+    tested = unused.join(implied, [*pair, "tenor"]).select("swap_id", "tenor", error.alias("error"))
+    return tested.groupBy("swap_id", "tenor").agg(
+        F.count(F.lit(1)).alias("n_curves"), F.avg("error").alias("mean_bps"),
+        F.sqrt(F.avg(F.col("error") * F.col("error"))).alias("rms_bps"), F.max(F.abs("error")).alias("max_abs_bps"))

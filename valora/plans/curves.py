@@ -185,3 +185,9 @@ def published_spot_history(spark, base_dir, months=SPOT_MONTHS):
     newest = pub.groupBy("value_date", "swap_id").agg(F.max("projection_id").alias("projection_id"))
     pts = CV.distinct_points(inp.curve_points.where(F.col("month").isin(list(months))))
     return newest.join(pts, "projection_id").select("value_date", "swap_id", "month", "spot_value")
+
+
+def check_fits_on_unused_quotes(spark: SparkSession, base_dir: str, alpha: float = 0.1) -> DataFrame:
+    """How well curves fitted through liquid tenors predict the quotes that the fit didn't use."""
+    inp = inputs(spark, base_dir)
+    return CV.errors_on_unused_quotes(Q.keyed_quotes(inp.quote_lines).checkpoint(eager=True), inp.curve_settings, alpha)

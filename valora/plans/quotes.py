@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from valora.operators import quote_history as H
 from valora.operators import quotes as Q
 from valora.plans.context import fresh_store, inputs, note_rejects, quarantine
 from valora.plans.ledger import DELIVERY, quote_ledger, record_files
@@ -104,3 +105,28 @@ def quote_daily_counts(spark, base_dir):
 def latest_quote_per_tenor(spark, base_dir):
     """The most recent keyed value per curve id and tenor."""
     return Q.latest_quote_per_tenor(Q.keyed_quotes(inputs(spark, base_dir).quote_lines))
+
+
+def load_quote_versions(lines: DataFrame, store: TableStore) -> DataFrame:
+    """Add what newly arrived files say to ``quote_arrivals`` and return all versions of every quote.
+
+    A quote file arrives whole.  Files already stored are passed over, so loading
+    them again writes nothing, and a load never touches stored files."""
+    arrivals = H.accepted_arrivals(lines)
+    stored = store.read("quote_arrivals")
+    if stored is not None:
+        arrivals = arrivals.join(stored.select("file_name").distinct(), "file_name", "left_anti").select(*stored.columns)
+        arrivals = arrivals.checkpoint(eager=True)
+    if stored is None or not arrivals.isEmpty():
+        store.append("quote_arrivals", arrivals)
+    return H.quote_versions(store.read("quote_arrivals"))
+
+
+def keep_quote_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every value that every quote has had, with the time in which it was valid."""
+    return load_quote_versions(inputs(spark, base_dir).quote_lines, fresh_store(spark, "quote-versions"))
+
+
+def screen_quote_moves(spark: SparkSession, base_dir: str, times: float = 5) -> DataFrame:
+    """Quotes that moved out of line with the rest of their curve, to be looked at before a curve is fitted."""
+    return H.unusual_moves(Q.keyed_quotes(inputs(spark, base_dir).quote_lines), times)

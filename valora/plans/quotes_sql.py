@@ -161,7 +161,35 @@ FROM liq l JOIN keyed k ON k.value_date = l.value_date AND k.swap_id = l.swap_id
 WHERE CAST(k.last_updated AS DATE) > l.last_updated
 GROUP BY l.projection_id, l.value_date, l.swap_id"""
 
+KEEP_QUOTE_VERSIONS = "WITH " + KEYED_QUOTES + """,
+seen AS (SELECT value_date, swap_id, tenor, value, file_name, received_at,
+                lag(value) OVER (PARTITION BY value_date, swap_id, tenor ORDER BY received_at, file_name) AS before
+         FROM ranked)
+SELECT value_date, swap_id, tenor, CAST(row_number() OVER w AS INTEGER) AS version, value, file_name,
+       received_at AS valid_from, lead(received_at) OVER w AS valid_to
+FROM seen WHERE before IS NULL OR value <> before
+WINDOW w AS (PARTITION BY value_date, swap_id, tenor ORDER BY received_at, file_name)"""
+
+# Medians as sorted lists, so that the mean of the middle two stays an exact decimal.
+SCREEN_QUOTE_MOVES = "WITH " + KEYED_QUOTES + """,
+days AS (SELECT swap_id, value_date, lag(value_date) OVER (PARTITION BY swap_id ORDER BY value_date) AS last_day
+         FROM (SELECT DISTINCT swap_id, value_date FROM keyed)),
+moves AS (SELECT k.value_date, k.swap_id, k.tenor, k.value, o.value AS previous,
+                 CAST((k.value - o.value) * 10000 AS DECIMAL(28,9)) AS move
+          FROM keyed k JOIN days d ON d.swap_id = k.swap_id AND d.value_date = k.value_date
+          JOIN keyed o ON o.swap_id = k.swap_id AND o.tenor = k.tenor AND o.value_date = d.last_day),
+usual AS (SELECT value_date, swap_id, list_sort(list(move)) AS m FROM moves GROUP BY value_date, swap_id),
+excess AS (SELECT moves.*, CAST(move - (m[(len(m) + 1) // 2] + m[len(m) // 2 + 1]) * 0.5 AS DECIMAL(29,10)) AS excess
+           FROM moves JOIN usual USING (value_date, swap_id)),
+spread AS (SELECT swap_id, (m[(len(m) + 1) // 2] + m[len(m) // 2 + 1]) * 0.5 AS spread
+           FROM (SELECT swap_id, list_sort(list(abs(excess))) AS m FROM excess GROUP BY swap_id))
+SELECT value_date, swap_id, tenor, value, previous, CAST(excess AS DECIMAL(38,9)) AS excess_bps,
+       CAST(spread AS DECIMAL(38,10)) AS spread_bps
+FROM excess JOIN spread USING (swap_id) WHERE abs(excess) > 5 * spread"""
+
 SQL = {
+    "keep_quote_versions": KEEP_QUOTE_VERSIONS,
+    "screen_quote_moves": SCREEN_QUOTE_MOVES,
     "ingest_swap_quotes": INGEST_SWAP_QUOTES,
     "stream_swap_quotes": INGEST_SWAP_QUOTES,
     "load_quote_lines": LOAD_QUOTE_LINES,
