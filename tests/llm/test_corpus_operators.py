@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from valora.llm import language_model, similarity
-from valora.llm.decontamination import find_benchmark_passages, hit_words, span_items
+from valora.llm.decontamination import find_benchmark_passages, hit_words
 from valora.llm.extraction import extract_main_text, extract_pages
 from valora.llm.language_id import identify_languages
 from valora.llm.language_model import score_texts
@@ -103,7 +103,7 @@ def test_benchmark_passages(spark):
     benchmark = spark.createDataFrame([(1, item), (2, "Short, item"), (3, None), (4, "!")], "item_id long, text string")
     texts = [(1, f"x {item.upper()} y"), (2, "alpha beta gamma"), (3, "a short-item here. Short item"), (4, None), (4, f"{item[6:]} mu")]
     found = find_benchmark_passages(spark.createDataFrame(texts, "doc_id long, text string").coalesce(1), benchmark)
-    got = found.select("doc_id", "n_words", hit_words("spans"), span_items("spans")).collect()
+    got = found.select("doc_id", "n_words", hit_words("spans"), "item_ids").collect()
     assert sorted(map(tuple, got), key=repr) == [(1, 13, 11, ["1"]), (2, 3, 0, []), (3, 6, 4, ["2"]), (4, 0, 0, []), (4, 11, 10, ["1"])]
 
 
@@ -205,10 +205,38 @@ def test_everyday_words_and_headers_inside_an_article_stay():
 def test_benchmark_items_without_an_id_are_found(spark):
     benchmark = spark.createDataFrame([(None, "one two three"), (1, "three four")], "item_id long, text string")
     docs = spark.createDataFrame([(1, "x one two three four"), (2, "one two three"), (3, "one")], "doc_id long, text string")
-    found = find_benchmark_passages(docs, benchmark).select("doc_id", hit_words("spans"), span_items("spans"), "longest_match")
+    found = find_benchmark_passages(docs, benchmark).select("doc_id", hit_words("spans"), "item_ids", "longest_match")
     assert sorted(map(tuple, found.collect())) == [(1, 4, ["1"], 3), (2, 3, [], 3), (3, 0, [], 0)]
 
 
+def test_benchmark_passages_like_a_search_word_by_word(spark):
+    rng = random.Random(11)
+    say = lambda n: [rng.choice("abc") for _ in range(n)]
+    prompt = say(14)
+    items = [prompt + say(rng.randrange(9)) for _ in range(40)] + [say(rng.randrange(1, 16)) for _ in range(20)]
+    texts = [say(rng.randrange(60)) + rng.choice([[], prompt * 3, items[3], prompt[:11]]) + say(rng.randrange(5)) for _ in range(150)]
+    expected = []
+    for text in texts:
+        hit, found, longest = set(), set(), 0
+        for number, item in enumerate(items):
+            width = min(10, len(item))
+            for at in range(len(text)):
+                for start in range(len(item) - width + 1):
+                    if text[at:at + width] == item[start:start + width]:
+                        hit.update(range(at, at + width))
+                        found.add(str(number))
+                        n = width
+                        while n < len(item) - start and text[at + n:at + n + 1] == item[start + n:start + n + 1]:
+                            n += 1
+                        longest = max(longest, n)
+        expected.append((len(text), len(hit), sorted(found), longest))
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string").coalesce(2)
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    rows = find_benchmark_passages(docs, benchmark).withColumn("n_hit", hit_words("spans")).orderBy("doc_id").collect()
+    assert [(r.n_words, r.n_hit, r.item_ids, r.longest_match) for r in rows] == expected
+    assert all(a.stop < b.start for r in rows for a, b in zip(r.spans, r.spans[1:]))
+
+
 def test_quality_is_learned_from_all_parts_of_texts_and_from_all_ids(spark):
     rng = random.Random(6)
     kinds = ["qq xx zz vv jj kk".split(), "the of and to in is that".split()]

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from valora.llm.common import schema_with
@@ -17,6 +17,8 @@ WINDOW = 64
 #: Windows that are labelled together.
 BATCH = 4096
 UNDETERMINED = "und"
+#: Texts are drawn by their hash modulo this prime.
+LUCK = 1_000_003
 
 
 def text_windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -59,10 +61,13 @@ def train_language_model(rows: DataFrame, text: str = "text", lang: str = "lang"
     Returns it with the languages of its labels; no network if no text has one.
     """
     rows = rows.where(F.col(lang).isNotNull() & (F.length(text) > 0)).select(F.col(text).alias("_text"), F.col(lang).alias("_lang"))
-    share = rows.groupBy("_lang").count()
-    luck = F.pmod(F.xxhash64("_text"), F.lit(1_000_003))
+    # One row per language: its texts, and how many languages there are.
+    share = rows.groupBy("_lang").count().withColumn("_languages", F.count(F.lit(1)).over(Window.partitionBy()))
+    luck = F.pmod(F.xxhash64("_text"), F.lit(LUCK))
+    # About twice the texts wanted pass, so that few rows are sorted, however many there are.
+    in_reach = F.col("_luck") * F.col("count").cast("double") * F.col("_languages") <= 2.0 * sample_windows * LUCK
     passage = F.substring("_text", 1 + F.pmod(luck, F.greatest(F.lit(1), F.length("_text") - WINDOW)).cast("int"), F.lit(WINDOW))
-    sample = (rows.select("_lang", luck.alias("_luck"), passage.alias("_text")).join(share, "_lang")
+    sample = (rows.select("_lang", luck.alias("_luck"), passage.alias("_text")).join(share, "_lang").where(in_reach)
               .orderBy(F.col("_luck") * F.col("count"), "_lang", "_text").limit(sample_windows).toPandas())
     if sample.empty:
         return None, []

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valora.llm.common import id_remainder
-from valora.llm.decontamination import find_benchmark_passages, hit_words, span_items
+from valora.llm.decontamination import find_benchmark_passages, hit_words
 from valora.llm.extraction import extract_pages
 from valora.llm.language_id import identify_languages
 from valora.llm.language_model import score_texts
@@ -74,9 +74,9 @@ def document_probabilities(spark: SparkSession, base_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
     """How much of every document stands in benchmark items, and in which."""
     found = find_benchmark_passages(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
-    return (found.withColumns({"n_hit": hit_words("spans"), "_items": span_items("spans")})
-            .select("doc_id", "n_words", "n_hit", F.size("_items").cast("long").alias("n_items"),
-                    F.sha2(F.concat_ws(",", "_items"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"), "longest_match"))
+    return (found.withColumn("n_hit", hit_words("spans"))
+            .select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+                    F.sha2(F.concat_ws(",", "item_ids"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"), "longest_match"))
 
 
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
