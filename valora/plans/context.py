@@ -44,9 +44,9 @@ def note_rejects(store: TableStore, table: str, rejects: DataFrame) -> None:
     store.write(table, rejects)
 
 
-def data_run_date(inp: Inputs) -> Column:
-    """The run date implied by the data: the day of the latest arrival.
+def data_run_date(lines: DataFrame) -> Column:
+    """The run date implied by a job's lines: the day of the latest arrival.
 
     Jobs never read the clock, so that a rerun over the same data writes the
     same rows."""
-    return inp.quote_lines.agg(F.to_date(F.max("received_at"))).scalar()
+    return lines.agg(F.to_date(F.max("received_at"))).scalar()

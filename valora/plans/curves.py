@@ -79,7 +79,7 @@ def refit_stale_curves(spark: SparkSession, base_dir: str) -> DataFrame:
     inp = inputs(spark, base_dir)
     keyed = Q.keyed_quotes(inp.quote_lines)
     return refit_stale(keyed, inp.curve_settings, fresh_store(spark, "refit"), inp.curve_headers,
-                       inp.curve_points, data_run_date(inp))
+                       inp.curve_points, data_run_date(inp.quote_lines))
 
 
 def build_pending_curves(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -87,7 +87,7 @@ def build_pending_curves(spark: SparkSession, base_dir: str) -> DataFrame:
     inp = inputs(spark, base_dir)
     keyed = Q.keyed_quotes(inp.quote_lines)
     return build_pending(keyed, inp.curve_settings, fresh_store(spark, "curves"), inp.curve_headers,
-                         inp.curve_points, data_run_date(inp))
+                         inp.curve_points, data_run_date(inp.quote_lines))
 
 
 def _pending_inputs(spark, base_dir):
