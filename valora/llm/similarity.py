@@ -9,10 +9,14 @@ passage that many texts share does not bring them together.  Sets that meet form
 clusters, clusters are cut into size-banded tiles of bounded rows, and pairs of
 tiles are compared: hashed bitmaps first, whose differing bits bound the overlap
 from above, then the sorted shingles.
+
+Shingles take more room than the text that they come from, so texts are kept and
+moved, and each step makes the shingles anew.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +28,7 @@ from valora.llm.common import checkpointed, sorted_groups
 from valora.llm.components import connected_components
 from valora.llm.words import hash_words, mix
 from valora.operators.common import broadcast_if_small
+from valora.session import checkpoint_root
 
 #: Shingles that are counted first, as a multiple of those that similar sets may lack.
 #: A set with more unique shingles among them than it may lack in all is done; more would find more of these sets.
@@ -61,38 +66,33 @@ def _long_lists(arrays: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*arrays, np.empty(0, np.uint64)]).view(np.int64)))
 
 
-def _profiles(width: int, percent: int):
-    share = min(1.0, FIRST_COUNTED * (100 - percent) / 100)
-    last = np.uint64(min(2**64 - 1, int(share * 2**64)))
-
+def _profiles(width: int):
     def profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, names, keys = [], [], []
+            sizes, names = [], []
             for shingles in shingle_sets(batch["_text"], width):
                 sizes.append(len(shingles))
                 names.append(set_key(shingles) if len(shingles) else None)
-                keys.append(shingles[:np.searchsorted(shingles, last, "right")])
-            yield pa.RecordBatch.from_arrays(
-                [batch["_id"], batch["_hash"], pa.array(sizes, pa.int64()), pa.array(names, pa.int64()), _long_lists(keys)],
-                ["_id", "_hash", "n_shingles", "_set", "_counted"])
+            yield pa.RecordBatch.from_arrays([batch["_id"], batch["_hash"], pa.array(sizes, pa.int64()), pa.array(names, pa.int64())],
+                                             ["_id", "_hash", "n_shingles", "_set"])
     return profiles
 
 
-def _sorted_shingles(width: int):
-    def sorted_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _first_counted(width: int, percent: int):
+    last = np.uint64(min(2**64 - 1, int(min(1.0, FIRST_COUNTED * (100 - percent) / 100) * 2**64)))
+
+    def first_counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each set's shingles up to ``last``, once a task."""
         seen: set[int] = set()
         for batch in batches:
             names, values = [], []
-            for name, shingles in zip(batch["_set"].to_pylist(), shingle_sets(batch["_text"], width)):
-                if name not in seen:
+            for shingles in shingle_sets(batch["_text"], width):
+                if len(shingles) and (name := set_key(shingles)) not in seen:
                     seen.add(name)
                     names.append(name)
-                    values.append(shingles)
-                if len(names) == 256:
-                    yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), _long_lists(values)], ["_set", "_shingles"])
-                    names, values = [], []
-            yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), _long_lists(values)], ["_set", "_shingles"])
-    return sorted_shingles
+                    values.append(shingles[:np.searchsorted(shingles, last, "right")])
+            yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), _long_lists(values)], ["_set", "_counted"])
+    return first_counted
 
 
 def link_tile(names: np.ndarray, sides: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -126,10 +126,10 @@ def link_tile(names: np.ndarray, sides: np.ndarray, sets: list[np.ndarray], perc
     return links
 
 
-def _tile_links(percent: int):
+def _tile_links(width: int, percent: int):
     def tile_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in sorted_groups(batches, "_tiles"):
-            sets = [x.values.to_numpy().view(np.uint64) for x in rows["_shingles"]]
+            sets = list(shingle_sets(rows["_text"], width))
             links = link_tile(rows["_set"].to_numpy(), rows["_side"].to_numpy(), sets, percent)
             if links:
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*links)], ["a", "b"])
@@ -178,35 +178,36 @@ def _without_loners(sets: DataFrame, shingles: DataFrame, percent: int) -> DataF
     return sets.join(own, "_set", "left").where(F.coalesce("_own", F.lit(0)) <= _may_lack(percent)).drop("_own")
 
 
-def _bucket_sums(column: str, add):
-    """Sum a table of counters over a task's rows and return it in slices."""
-    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in add(batches, column):
-            for number, part in rows:
-                yield pa.RecordBatch.from_arrays([pa.array([number], pa.int32()), pa.array([part.astype(np.int64).tobytes()])], ["_slice", "_counts"])
-    return sums
+def _slices(counts: np.ndarray, numbers: range) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(numbers, pa.int32()), pa.array([x.tobytes() for x in np.split(counts, len(numbers))])],
+                                      ["_slice", "_counts"])
 
 
-def _count_shingles(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[list[tuple[int, np.ndarray]]]:
-    counts = np.zeros(BUCKETS, np.int64)
-    for batch in batches:
-        counts += np.bincount(_buckets(batch[column].flatten().to_numpy().view(np.uint64)), minlength=BUCKETS)
-    yield list(enumerate(np.split(counts, SLICES)))
+def _count_shingles(width: int):
+    def count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A task's number of shingles in each bucket, in slices."""
+        counts = np.zeros(BUCKETS, np.int64)
+        for batch in batches:
+            for shingles in shingle_sets(batch["_text"], width):
+                np.add.at(counts, _buckets(shingles), 1)
+        yield _slices(counts, range(SLICES))
+    return count_shingles
 
 
-def _add_slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[list[tuple[int, np.ndarray]]]:
+def _add_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in sorted_groups(batches, "_slice"):
-        yield [(rows["_slice"][0].as_py(), sum(np.frombuffer(x.as_py(), np.int64) for x in rows[column]))]
+        number = rows["_slice"][0].as_py()
+        yield _slices(sum(np.frombuffer(x.as_py(), np.int64) for x in rows["_counts"]), range(number, number + 1))
 
 
 def _buckets(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(64 - BUCKETS.bit_length() + 1)).astype(np.int64)
 
 
-def _seldom_buckets(shingles: DataFrame, share: float) -> np.ndarray:
+def _seldom_buckets(texts: DataFrame, width: int, share: float) -> np.ndarray:
     """Which buckets of shingles hold the fewest, together at most ``share`` of all."""
-    slices = (shingles.select("_shingles").mapInArrow(_bucket_sums("_shingles", _count_shingles), "_slice int, _counts binary")
-              .repartition("_slice").sortWithinPartitions("_slice").mapInArrow(_bucket_sums("_counts", _add_slices), "_slice int, _counts binary"))
+    slices = (texts.select("_text").mapInArrow(_count_shingles(width), "_slice int, _counts binary")
+              .repartition("_slice").sortWithinPartitions("_slice").mapInArrow(_add_slices, "_slice int, _counts binary"))
     counts = np.zeros((SLICES, BUCKETS // SLICES), np.int64)
     for row in slices.collect():
         counts[row._slice] = np.frombuffer(row._counts, np.int64)
@@ -217,7 +218,7 @@ def _seldom_buckets(shingles: DataFrame, share: float) -> np.ndarray:
     return seldom
 
 
-def _rarest(shingles: DataFrame, percent: int) -> DataFrame:
+def _rarest(texts: DataFrame, width: int, percent: int) -> DataFrame:
     """``_set`` and ``_key``, the shingles of which similar sets have at least one in common.
 
     With all shingles in one order, two similar sets meet within the first ones,
@@ -226,29 +227,35 @@ def _rarest(shingles: DataFrame, percent: int) -> DataFrame:
     that have them, and then the others by their hash.  So only the first kind is moved
     to be counted, and a set's unique shingles among them take places but meet nothing.
     """
-    seldom = _seldom_buckets(shingles, COUNTED_AGAIN * (100 - percent) / 100)
+    seldom = _seldom_buckets(texts, width, COUNTED_AGAIN * (100 - percent) / 100)
 
     def firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             first, others, places = [], [], []
-            for values in batch["_shingles"]:
-                own = values.values.to_numpy().view(np.uint64)
+            for own in shingle_sets(batch["_text"], width):
                 rare = seldom[_buckets(own)]
                 places.append(len(own) * (100 - percent) // 100 + 1)
                 first.append(own[rare])
                 others.append(own[~rare][:max(0, places[-1] - int(rare.sum()))])
             yield pa.RecordBatch.from_arrays([batch["_set"], _long_lists(first), _long_lists(others), pa.array(places, pa.int32())],
                                              ["_set", "_rare", "_others", "_places"])
-    chosen = checkpointed(shingles.select("_set", "_shingles").mapInArrow(firsts, "_set long, _rare array<long>, _others array<long>, _places int"))
+    chosen = checkpointed(texts.select("_set", "_text").mapInArrow(firsts, "_set long, _rare array<long>, _others array<long>, _places int"))
     rows = chosen.select("_set", F.explode("_rare").alias("_key"))
     shared = rows.groupBy("_key").agg(F.count(F.lit(1)).alias("_sets")).where("_sets > 1")
-    ordered = rows.join(shared, "_key").groupBy("_set").agg(F.sort_array(F.collect_list(F.struct("_sets", "_key"))).alias("_shared"))
-    left = (F.col("_places") - (F.size("_rare") - F.size("_shared"))).cast("int")
-    counted = (ordered.join(chosen.select("_set", "_rare", "_places"), "_set").withColumn("_left", left).where("_left > 0")
+    ordered = rows.join(shared, "_key").groupBy("_set").agg(F.sort_array(F.collect_set(F.struct("_sets", "_key"))).alias("_shared"))
+    room = chosen.select("_set", (F.col("_places") - F.size("_rare")).alias("_room"))
+    counted = (ordered.join(room, "_set").withColumn("_left", F.col("_room") + F.size("_shared")).where("_left > 0")
                .select("_set", F.explode(F.slice("_shared", F.lit(1), F.col("_left"))).alias("_first")).select("_set", "_first._key"))
     return counted.unionByName(chosen.select("_set", F.explode("_others").alias("_key")))
 
 
+def _written(df: DataFrame) -> DataFrame:
+    """``df`` from a new table in the shared checkpoint folder, which unlike a checkpoint is compressed."""
+    path = f"{checkpoint_root(df.sparkSession)}/similar-{uuid.uuid4().hex}"
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def link_similar_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 5,
                        percent: int = 80) -> DataFrame:
     """Link texts whose shingle sets have a Jaccard similarity of at least ``percent`` / 100.
@@ -260,30 +267,29 @@ def link_similar_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     id take part and get the smallest id of their component, null if it has
     none; repeated rows and ids stay separate rows.  Other columns are ignored.
 
-    Sets are told apart by 64-bit hashes.
+    Sets are told apart by 64-bit hashes.  ``docs`` is read three times and
+    must give the same rows each time.
     """
     docs = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text"), F.xxhash64(text).alias("_hash"))
     id_type = docs.schema["_id"].dataType.simpleString()
-    sets = checkpointed(docs.mapInArrow(
-        _profiles(width, percent), f"_id {id_type}, _hash long, n_shingles long, _set long, _counted array<long>"))
-
-    distinct = sets.where("_set is not null").groupBy("_set").agg(F.min("_hash").alias("_hash"), F.max("n_shingles").alias("n_shingles"))
-    partners = checkpointed(_without_loners(distinct, sets, percent))
-    # Texts and shingles are large and the lists that they meet are short: these move if their size allows.
-    wanted = broadcast_if_small(partners.select("_hash", "_set"), LIST_ROWS)
-    shingles = (docs.join(wanted, "_hash").select("_set", "_text")
-                .mapInArrow(_sorted_shingles(width), "_set long, _shingles array<long>"))
-    shingles = checkpointed(shingles.groupBy("_set").agg(F.first("_shingles").alias("_shingles"))
-                            .withColumn("n_shingles", F.size("_shingles")))
-    looked_up = checkpointed(_rarest(shingles, percent))
+    sets = checkpointed(docs.mapInArrow(_profiles(width), f"_id {id_type}, _hash long, n_shingles long, _set long"))
+    counted = docs.select("_text").mapInArrow(_first_counted(width, percent), "_set long, _counted array<long>")
+
+    distinct = sets.where("_set is not null").groupBy("_set").agg(F.min(F.struct("_hash", "_id")).alias("_row"), F.max("n_shingles").alias("n_shingles"))
+    partners = checkpointed(_without_loners(distinct, counted, percent))
+    # Texts are large and the lists that they meet are short: these move if their size allows.
+    wanted = broadcast_if_small(partners.select("_set", F.col("_row._hash").alias("_hash"), F.col("_row._id").alias("_own")), LIST_ROWS)
+    texts = _written(docs.join(wanted, (docs["_hash"] == wanted["_hash"]) & docs["_id"].eqNullSafe(wanted["_own"])).select("_set", "_text"))
+    looked_up = checkpointed(_rarest(texts, width, percent))
     firsts = looked_up.groupBy("_key").agg(F.min("_set").alias("_first"), F.max("_set").alias("_last")).where("_first < _last")
     met = looked_up.join(firsts.drop("_last"), "_key").where("_set <> _first").select("_set", "_first").distinct()
     clusters = connected_components(met, "_set", "_first")
     clusters = clusters.union(clusters.select("root", "root").distinct()).toDF("_set", "_cluster")
     members = checkpointed(clusters.join(partners, "_set"))
     tiles = checkpointed(_tile_pairs(members.select("_set", "_cluster", "n_shingles"), percent))
-    tiles = shingles.drop("n_shingles").join(broadcast_if_small(tiles, LIST_ROWS), "_set")
-    links = (tiles.repartition("_tiles").sortWithinPartitions("_tiles").mapInArrow(_tile_links(percent), "a long, b long"))
+    # Rows that repeat with their id bring their text more than once.
+    tiles = texts.join(broadcast_if_small(tiles, LIST_ROWS), "_set").repartition("_tiles").dropDuplicates(["_tiles", "_side", "_set"])
+    links = tiles.sortWithinPartitions("_tiles").mapInArrow(_tile_links(width, percent), "a long, b long")
 
     roots = connected_components(links, "a", "b")
     smallest = sets.where("_set is not null").groupBy("_set").agg(F.min("_id").alias("_least"))
