@@ -17,7 +17,7 @@ from valora.llm.language_id import identify_languages
 from valora.llm.language_model import score_texts
 from valora.llm.packing import pack_documents
 from valora.llm.quality import learn_quality, score_quality
-from valora.llm.search import top_inner_products
+from valora.llm.search import Best, top_inner_products
 from valora.llm.sharding import shard_by_bytes
 from valora.llm.tokens import encode
 from valora.llm.training_order import permute, training_order
@@ -119,6 +119,18 @@ def test_nearest_vectors_with_ties_and_unusable_rows(spark):
     assert sorted(map(tuple, top_inner_products(frame).collect())) == sorted(expected)
 
 
+def test_a_task_keeps_only_the_best_candidates_of_all_its_tiles():
+    rng = np.random.default_rng(3)
+    vectors = rng.integers(-3, 4, (900, 4))  # few distinct products, so many ties
+    queries = np.arange(0, 900, 100)
+    best = Best(len(queries), 5)
+    for tile in np.array_split(rng.permutation(900), 30):
+        best.add(vectors[queries], queries, vectors[tile], tile, tile)
+        assert len(best.found[0]) <= 5 * len(queries)
+    expected = [(i, -s, c) for i, q in enumerate(queries) for s, c in sorted((-int(vectors[q] @ vectors[c]), c) for c in range(900) if c != q)[:5]]
+    assert list(zip(*(x.tolist() for x in best.found[:3]))) == expected
+
+
 def test_main_text_leaves_out_what_surrounds_it(spark):
     page = ("<body><div id=header>Site, name</div><div class='cookie-notice'>We, use, cookies</div><article><h1>A &lt;b&gt;</h1><p>First, with\n a "
             "<a href=x>link</a>, here.<p>Second<br>line.</article><div class=comments><p>Nice, nice, nice</div><footer>(c)</footer>")
