@@ -77,3 +77,14 @@ def test_spark_fit_matches_numpy(spark):
     pts = {r.month: r for r in CV.fit_given_alpha(inputs, settings_df, CASES[0][1]).collect()}
     assert len(pts) == 1801 and pts[0].spot is None
     assert abs(pts[120].spot - CASES[0][2][3]) < 2e-8
+
+
+def test_points_are_not_moved_after_the_fit(spark):
+    curves = spark.createDataFrame([(dt.date(2023, 5, 31), f"C{i}", CASES[0][0], [2, 3, 5, 10]) for i in range(3)],
+                                   "value_date date, swap_id string, par_rates array<double>, par_maturities array<int>")
+    points = CV.fit_given_alpha(curves, spark.createDataFrame([], CURVE_SETTINGS), CASES[0][1])
+    plan = points._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan[:plan.index("MapInArrow")]
+    found = {(r.swap_id, r.month): r.spot for r in points.collect()}
+    assert len(found) == 3 * 1801 and found["C0", 0] is None
+    assert np.allclose([found["C2", 12 * y] for y in YEARS], CASES[0][2], atol=2e-8)

@@ -35,10 +35,8 @@ def monthly_benefits(cells: DataFrame, by: list[str], mortality: Column | None =
 
 def fitted_points(inputs: DataFrame, settings: DataFrame, keep: list[str], alpha: float = 0.1) -> DataFrame:
     """Spot and price by month of one curve per row of ``inputs``, beside its ``keep`` columns."""
-    numbered = inputs.withColumn("curve_key", F.monotonically_increasing_id()).checkpoint(eager=True)
-    fits = numbered.select("curve_key", F.col("quote_date").alias("value_date"), "swap_id", "par_rates",
-                           "par_maturities", F.lit(float(alpha)).alias("alpha"))
-    return evaluate(fits, settings, "curve_key").join(numbered.select("curve_key", *keep), "curve_key").drop("curve_key")
+    fits = inputs.checkpoint(eager=True).withColumn("alpha", F.lit(float(alpha)))
+    return evaluate(fits if "value_date" in fits.columns else fits.withColumn("value_date", F.col("quote_date")), settings, *keep)
 
 
 def discount(month: Column, spot: Column) -> Column:
