@@ -4,7 +4,7 @@ The identifiers and prices below are made up for the tests."""
 import datetime as dt
 
 from valora.operators import quotes as Q
-from valora.sources.tables import QUOTE_LINES
+from valora.sources.tables import CURVE_SETTINGS, QUOTE_LINES
 
 D = dt.date(2023, 6, 30)
 T0 = dt.datetime(2023, 7, 1, 9, 0)
@@ -73,3 +73,29 @@ def test_merge_is_idempotent_and_order_free(spark):
     rows = [sorted(map(tuple, x.collect())) for x in (ab, ba, abb)]
     assert rows[0] == rows[1] == rows[2]
     assert float(rows[0][0][4]) == 0.02
+
+
+def _shuffles(df):
+    """How often rows are dealt out by key, in the plan before it runs."""
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_quotes_are_dealt_out_once_by_curve_and_date(spark):
+    df = lines(spark, [("a.csv", i, D, f"NVSW{i} ICPL Curncy", "0.02", T0) for i in range(2, 12)])
+    keyed = Q.keyed_quotes(df)
+    assert _shuffles(keyed) == 1
+    assert _shuffles(keyed.groupBy("value_date", "swap_id").count()) == 1
+
+
+def test_coverage_needs_no_second_look_at_the_quotes(spark):
+    df = lines(spark, [("a.csv", i, D, f"NVSW{i} ICPL Curncy", "0.02", T0) for i in (2, 4, 10)])
+    coverage = Q.quote_tenor_coverage(Q.keyed_quotes(df), spark.createDataFrame([], CURVE_SETTINGS))
+    assert _shuffles(coverage) == 1
+    assert [(r.n_tenors, r.missing) for r in coverage.collect()] == [(2, [3, 5])]
+
+
+def test_copies_and_conflicts_are_found_with_one_exchange(spark):
+    df = lines(spark, [("a.csv", 2, D, "NVSW2 ICPL Curncy", "0.02", T0)] * 2 + [("a.csv", 3, D, "NVSW2 ICPL Curncy", "0.03", T0)])
+    assert _shuffles(Q.quote_key_violations(df)) == 1
+    assert [(r.n_lines, r.n_values) for r in Q.quote_key_violations(df).collect()] == [(2, 2)]
+    assert Q.distinct_quote_lines(df).count() == 2

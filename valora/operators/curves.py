@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from valora.functions import smith_wilson as sw
 from valora.operators.common import broadcast_if_small, dense_ids, spread
-from valora.operators.quotes import liquid_tenors
+from valora.operators.quotes import liquid_tenors, with_liquid_tenors
 from valora.session import ship_package
 
 PUBLISHED_PREFIX = "EIOPA_"
@@ -52,10 +52,11 @@ def pending_pairs(keyed: DataFrame, headers: DataFrame) -> DataFrame:
 
 def curve_inputs(keyed: DataFrame, pairs: DataFrame, settings: DataFrame) -> DataFrame:
     """One row per pair with liquid quotes: par_rates/par_maturities by tenor."""
-    liquid = liquid_tenors(pairs, settings)
-    q = keyed.select("value_date", "swap_id", "tenor", "value").join(liquid, ["value_date", "swap_id", "tenor"])
-    agg = q.groupBy("value_date", "swap_id").agg(
-        F.sort_array(F.collect_list(F.struct("tenor", F.col("value").cast("double").alias("rate")))).alias("s"))
+    quoted = keyed.groupBy("value_date", "swap_id").agg(
+        F.collect_list(F.struct("tenor", F.col("value").cast("double").alias("rate"))).alias("s"))
+    wanted = with_liquid_tenors(quoted.join(pairs, ["value_date", "swap_id"], "left_semi"), settings)
+    agg = wanted.select("value_date", "swap_id", F.sort_array(F.filter(
+        "s", lambda q: F.array_contains("liquid", q["tenor"]))).alias("s")).where(F.size("s") > 0)
     return agg.select("value_date", "swap_id",
                       F.col("s.rate").alias("par_rates"), F.col("s.tenor").alias("par_maturities"),
                       F.size("s").alias("n_tenors"))

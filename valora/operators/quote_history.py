@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from valora.operators.common import last_wins
-from valora.operators.quotes import parse_quote_lines, quote_file_keys, quote_file_status
+from valora.operators.quotes import parse_quote_lines, quote_file_keys, quote_file_status, rejected_files
 
 KEY = ["value_date", "swap_id", "tenor"]
 
@@ -17,8 +17,7 @@ KEY = ["value_date", "swap_id", "tenor"]
 def accepted_arrivals(lines: DataFrame) -> DataFrame:
     """What each accepted file says about each key: one row per file and key."""
     file_keys = quote_file_keys(parse_quote_lines(lines))
-    accepted = quote_file_status(file_keys).where("accepted").select("file_name")
-    return file_keys.join(accepted, "file_name", "left_semi").select(
+    return file_keys.join(rejected_files(quote_file_status(file_keys)), "file_name", "left_anti").select(
         "value_date", F.col("curve_id").alias("swap_id"), "tenor", F.col("v_min").alias("value"), "file_name", "received_at")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from valora.functions.quotes import curve_id, parsed_quote_columns, tenor
-from valora.operators.common import broadcast_if_small, last_wins, upsert
+from valora.operators.common import broadcast_if_small, last_wins, spread, upsert
 
 QUOTE_KEY = ["value_date", "curve_id", "tenor"]
 KEYED_COLUMNS = ["value_date", "swap_id", "tenor", "settlement_freq", "value", "last_updated"]
@@ -27,6 +27,11 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.distinct()
 
 
+def distinct_quote_lines(lines: DataFrame) -> DataFrame:
+    """``distinct_lines`` for quotes: few are copies, so a date's lines of a file are brought together first."""
+    return distinct_lines(spread(lines, "file_name", "value_date"))
+
+
 def parse_quote_lines(lines: DataFrame) -> DataFrame:
     """Quote lines with curve_id, tenor, value (decimal) and the ``bad`` flag."""
     return lines.select("file_name", "line_no", "value_date", "identifier", "px_last", "received_at",
@@ -35,8 +40,8 @@ def parse_quote_lines(lines: DataFrame) -> DataFrame:
 
 def quote_file_keys(parsed: DataFrame) -> DataFrame:
     """One row per file and parsed key: whether a line is bad, the least and
-    greatest value and the file's arrival.  Repeats collapse map-side."""
-    return parsed.groupBy("file_name", *QUOTE_KEY).agg(
+    greatest value and the file's arrival."""
+    return spread(parsed, "file_name", "value_date", "curve_id").groupBy("file_name", *QUOTE_KEY).agg(
         F.bool_or("bad").alias("any_bad"),
         F.min("value").alias("v_min"),
         F.max("value").alias("v_max"),
@@ -53,11 +58,17 @@ def quote_file_status(file_keys: DataFrame) -> DataFrame:
     ).withColumn("accepted", ~F.col("has_bad") & ~F.col("has_conflict"))
 
 
-def keyed_from_file_keys(file_keys: DataFrame, status: DataFrame, with_source: bool = False) -> DataFrame:
-    """Last-wins keyed quotes from the per-file keys of accepted files."""
-    accepted = status.where("accepted").select("file_name")
-    rows = file_keys.join(accepted, "file_name", "left_semi").withColumnRenamed("v_min", "value")
-    win = last_wins(rows, QUOTE_KEY, ["received_at", "file_name"], ["value"])
+def rejected_files(status: DataFrame) -> DataFrame:
+    """The few files that cannot load, computed once."""
+    return broadcast_if_small(status.where(~F.col("accepted")).select("file_name").checkpoint(eager=True), limit=1_000_000)
+
+
+def keyed_from_accepted(parsed: DataFrame, rejected: DataFrame, with_source: bool = False) -> DataFrame:
+    """Last-wins keyed quotes from the parsed lines of all files but the rejected ones.
+
+    The quotes of a curve and date stay together, also for what follows."""
+    rows = parsed.select("file_name", *QUOTE_KEY, "value", "received_at").join(rejected, "file_name", "left_anti")
+    win = last_wins(spread(rows, "value_date", "curve_id"), QUOTE_KEY, ["received_at", "file_name"], ["value"])
     cols = [F.col("value_date"), F.col("curve_id").alias("swap_id"), F.col("tenor"),
             F.lit(1).alias("settlement_freq"), F.col("value"), F.col("received_at").alias("last_updated")]
     if with_source:
@@ -67,8 +78,8 @@ def keyed_from_file_keys(file_keys: DataFrame, status: DataFrame, with_source: b
 
 def keyed_quotes(lines: DataFrame, with_source: bool = False) -> DataFrame:
     """The keyed quote table built from raw quote lines."""
-    fk = quote_file_keys(parse_quote_lines(lines))
-    return keyed_from_file_keys(fk, quote_file_status(fk), with_source)
+    parsed = parse_quote_lines(lines)
+    return keyed_from_accepted(parsed, rejected_files(quote_file_status(quote_file_keys(parsed))), with_source)
 
 
 def merge_keyed_quotes(target: DataFrame, batch: DataFrame) -> DataFrame:
@@ -106,7 +117,7 @@ def quote_file_rejects(lines: DataFrame) -> DataFrame:
 def quote_key_violations(lines: DataFrame) -> DataFrame:
     """Per file and parsed key: keys with a NULL part or more than one value
     (a NULL value counts as a value)."""
-    parsed = parse_quote_lines(distinct_lines(lines))
+    parsed = distinct_lines(spread(parse_quote_lines(lines), "file_name", "value_date", "curve_id"))
     agg = parsed.groupBy("file_name", *QUOTE_KEY).agg(
         F.count(F.lit(1)).alias("n_lines"),
         (F.count_distinct("value") + F.max(F.col("value").isNull().cast("int"))).alias("n_values"))
@@ -116,7 +127,7 @@ def quote_key_violations(lines: DataFrame) -> DataFrame:
 
 
 def load_quote_lines(lines: DataFrame) -> DataFrame:
-    parsed = parse_quote_lines(distinct_lines(lines))
+    parsed = parse_quote_lines(distinct_quote_lines(lines))
     return parsed.select("file_name", "line_no", "value_date", "curve_id", "tenor", "value", "bad")
 
 
@@ -159,7 +170,7 @@ def upsert_by_arrival_day(lines: DataFrame, day: Column) -> DataFrame:
 def quote_revisions(lines: DataFrame) -> DataFrame:
     """Keys whose value changed across accepted files, first and last value."""
     fk = quote_file_keys(parse_quote_lines(lines))
-    rows = fk.join(quote_file_status(fk).where("accepted").select("file_name"), "file_name", "left_semi")
+    rows = fk.join(rejected_files(quote_file_status(fk)), "file_name", "left_anti")
     order = ["received_at", "file_name", "v_min"]
     agg = rows.groupBy(*QUOTE_KEY).agg(
         F.count_distinct("v_min").alias("n_versions"),
@@ -171,7 +182,7 @@ def quote_revisions(lines: DataFrame) -> DataFrame:
 
 
 def quote_daily_counts(lines: DataFrame) -> DataFrame:
-    parsed = parse_quote_lines(distinct_lines(lines)).withColumn("day", arrival_day())
+    parsed = parse_quote_lines(distinct_quote_lines(lines)).withColumn("day", arrival_day())
     good_key = F.when(~F.col("bad"), F.struct(*QUOTE_KEY))
     return parsed.groupBy("day").agg(
         F.count_distinct("file_name").alias("n_files"),
@@ -186,21 +197,21 @@ def latest_quote_per_tenor(keyed: DataFrame) -> DataFrame:
     return win.select("swap_id", "tenor", "value_date", "value")
 
 
-def liquid_tenors(pairs: DataFrame, settings: DataFrame) -> DataFrame:
-    """One row per (value_date, swap_id) pair and liquid tenor: the tenors of
-    the curve's settings row, else the default set."""
+def with_liquid_tenors(curves: DataFrame, settings: DataFrame) -> DataFrame:
+    """``curves`` with ``liquid``: the tenors of the curve id's settings row, else the default set."""
     s = broadcast_if_small(settings.select("swap_id", "tenors"))
     default = F.array(*[F.lit(t) for t in DEFAULT_TENORS])
-    return (pairs.join(s, "swap_id", "left")
-            .select("value_date", "swap_id",
-                    F.explode(F.array_distinct(F.coalesce(F.col("tenors"), default))).alias("tenor")))
+    return curves.join(s, "swap_id", "left").withColumn("liquid", F.array_distinct(F.coalesce(F.col("tenors"), default))).drop("tenors")
+
+
+def liquid_tenors(pairs: DataFrame, settings: DataFrame) -> DataFrame:
+    """One row per (value_date, swap_id) pair and liquid tenor."""
+    return with_liquid_tenors(pairs, settings).select("value_date", "swap_id", F.explode("liquid").alias("tenor"))
 
 
 def quote_tenor_coverage(keyed: DataFrame, settings: DataFrame) -> DataFrame:
-    pairs = keyed.select("value_date", "swap_id").distinct()
-    liquid = liquid_tenors(pairs, settings)
-    present = keyed.select("value_date", "swap_id", "tenor", F.lit(True).alias("present"))
-    j = liquid.join(present, ["value_date", "swap_id", "tenor"], "left")
-    return j.groupBy("value_date", "swap_id").agg(
-        F.count(F.col("present")).cast("int").alias("n_tenors"),
-        F.array_sort(F.collect_list(F.when(F.col("present").isNull(), F.col("tenor")))).alias("missing"))
+    quoted = keyed.groupBy("value_date", "swap_id").agg(F.collect_list("tenor").alias("quoted"))
+    curves = with_liquid_tenors(quoted, settings).where(F.size("liquid") > 0)
+    missing = F.filter(F.array_except("liquid", "quoted"), lambda t: t.isNotNull())
+    return curves.select("value_date", "swap_id", F.size(F.array_intersect("liquid", "quoted")).alias("n_tenors"),
+                         F.array_sort(missing).alias("missing"))

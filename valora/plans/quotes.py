@@ -20,14 +20,13 @@ def ingest_quote_lines(lines: DataFrame, store: TableStore) -> DataFrame:
     and ``file_ledger``.  The merge is last-wins and idempotent, so loading
     the same files again changes nothing.  Returns the keyed table."""
     parsed = Q.parse_quote_lines(lines)
-    fk = Q.quote_file_keys(parsed).checkpoint(eager=True)
-    status = Q.quote_file_status(fk).checkpoint(eager=True)
-    rejected = status.where(~F.col("accepted")).select("file_name")
+    status = Q.quote_file_status(Q.quote_file_keys(parsed)).checkpoint(eager=True)
+    rejected = Q.rejected_files(status)
     # Quarantine the rejected files' lines first; their reasons come from that
     # (small) copy instead of another pass over the whole batch.
     quarantined = quarantine(store, "quote_quarantine", lines, rejected)
     note_rejects(store, "quote_rejects", Q.quote_file_rejects(quarantined))
-    batch = Q.keyed_from_file_keys(fk, status, with_source=True)
+    batch = Q.keyed_from_accepted(parsed, rejected, with_source=True)
     store.append("quotes", batch.select(*Q.KEYED_COLUMNS, "source_file"))
     record_files(store, quote_ledger(lines, status, by=DELIVERY))
     return store.read("quotes").select(*Q.KEYED_COLUMNS)
@@ -70,7 +69,7 @@ def parse_tickers(spark, base_dir):
 
 def distinct_quote_lines(spark, base_dir):
     """Quote lines with whole-line copies removed."""
-    return inputs(spark, base_dir).quote_lines.distinct()
+    return Q.distinct_quote_lines(inputs(spark, base_dir).quote_lines)
 
 
 def late_quote_lines(spark, base_dir, days: int = 7):
