@@ -99,3 +99,10 @@ def test_copies_and_conflicts_are_found_with_one_exchange(spark):
     assert _shuffles(Q.quote_key_violations(df)) == 1
     assert [(r.n_lines, r.n_values) for r in Q.quote_key_violations(df).collect()] == [(2, 2)]
     assert Q.distinct_quote_lines(df).count() == 2
+
+
+def test_revisions_need_one_exchange(spark):
+    df = lines(spark, [("a.csv", 2, D, "NVSW2 ICPL Curncy", "0.02", T0), ("b.csv", 2, D, "NVSW2 ICPL Curncy", "0.03", T1)])
+    revisions = Q.quote_revisions(df)
+    assert _shuffles(revisions) == 1
+    assert [(r.n_versions, float(r.first_value), float(r.last_value)) for r in revisions.collect()] == [(2, 0.02, 0.03)]

@@ -9,15 +9,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from valora.operators.common import last_wins
-from valora.operators.quotes import parse_quote_lines, quote_file_keys, quote_file_status, rejected_files
+from valora.operators.quotes import accepted_file_keys, parse_quote_lines
 
 KEY = ["value_date", "swap_id", "tenor"]
 
 
 def accepted_arrivals(lines: DataFrame) -> DataFrame:
     """What each accepted file says about each key: one row per file and key."""
-    file_keys = quote_file_keys(parse_quote_lines(lines))
-    return file_keys.join(rejected_files(quote_file_status(file_keys)), "file_name", "left_anti").select(
+    return accepted_file_keys(parse_quote_lines(lines)).select(
         "value_date", F.col("curve_id").alias("swap_id"), "tenor", F.col("v_min").alias("value"), "file_name", "received_at")
 
 

@@ -38,10 +38,11 @@ def parse_quote_lines(lines: DataFrame) -> DataFrame:
                         *parsed_quote_columns(lines))
 
 
-def quote_file_keys(parsed: DataFrame) -> DataFrame:
+def quote_file_keys(parsed: DataFrame, together: tuple[str, ...] = ("file_name", "value_date", "curve_id")) -> DataFrame:
     """One row per file and parsed key: whether a line is bad, the least and
-    greatest value and the file's arrival."""
-    return spread(parsed, "file_name", "value_date", "curve_id").groupBy("file_name", *QUOTE_KEY).agg(
+    greatest value and the file's arrival.  Lines equal in ``together`` stay
+    together for what follows."""
+    return spread(parsed, *together).groupBy("file_name", *QUOTE_KEY).agg(
         F.bool_or("bad").alias("any_bad"),
         F.min("value").alias("v_min"),
         F.max("value").alias("v_max"),
@@ -63,6 +64,12 @@ def rejected_files(status: DataFrame) -> DataFrame:
     return broadcast_if_small(status.where(~F.col("accepted")).select("file_name").checkpoint(eager=True), limit=1_000_000)
 
 
+def accepted_file_keys(parsed: DataFrame) -> DataFrame:
+    """``quote_file_keys`` of the accepted files; all files' values of a curve and date are together."""
+    rejected = rejected_files(quote_file_status(quote_file_keys(parsed)))
+    return quote_file_keys(parsed.join(rejected, "file_name", "left_anti"), ("value_date", "curve_id"))
+
+
 def keyed_from_accepted(parsed: DataFrame, rejected: DataFrame, with_source: bool = False) -> DataFrame:
     """Last-wins keyed quotes from the parsed lines of all files but the rejected ones.
 
@@ -169,8 +176,7 @@ def upsert_by_arrival_day(lines: DataFrame, day: Column) -> DataFrame:
 
 def quote_revisions(lines: DataFrame) -> DataFrame:
     """Keys whose value changed across accepted files, first and last value."""
-    fk = quote_file_keys(parse_quote_lines(lines))
-    rows = fk.join(rejected_files(quote_file_status(fk)), "file_name", "left_anti")
+    rows = accepted_file_keys(parse_quote_lines(lines))
     order = ["received_at", "file_name", "v_min"]
     agg = rows.groupBy(*QUOTE_KEY).agg(
         F.count_distinct("v_min").alias("n_versions"),
