@@ -65,7 +65,7 @@ def test_a_small_batch_leaves_stored_files_alone(spark):
     for batch in (names[:-2], names[-2:]):
         keyed = PQ.ingest_quote_lines(inp.quote_lines.where(F.col("file_name").isin(batch)), store)
         build_pending(keyed, inp.curve_settings, store, *seeds, F.lit("2025-01-01").cast("date"))
-        for table in ("quotes", "fitted_points"):
+        for table in ("quotes", "fitted_points", "fitted_grids"):
             after = _files(store, table)
             assert before.get(table, {}).items() <= after.items()
             before[table] = after
