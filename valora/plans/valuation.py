@@ -107,7 +107,7 @@ def explain_liability_movement(spark: SparkSession, base_dir: str, swap_id: str
     benefits = V.monthly_benefits(V.benefit_cells(cases, inp.mortality_bases, ["step", "curve_date"], at="valued_on"),
                                   ["step", "curve_date"])
     points = V.fitted_points(_curves(inp, both.select("value_date").distinct(), [swap_id]), inp.curve_settings,
-                             [F.col("value_date").alias("curve_date")]).checkpoint(eager=True)
+                             ["value_date"]).withColumnRenamed("value_date", "curve_date").checkpoint(eager=True)
     values = V.total_value(benefits, points, ["curve_date"], ["step"])
     opening = points.where((F.col("month") == 0) & (F.col("curve_date") == F.lit(dates[0]).cast("date")))
     has_curve = opening.agg(F.count(F.lit(1))).scalar() > 0
