@@ -4,6 +4,7 @@ batched calibration agreeing with the per-curve one."""
 import datetime as dt
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -88,3 +89,17 @@ def test_points_are_not_moved_after_the_fit(spark):
     found = {(r.swap_id, r.month): r.spot for r in points.collect()}
     assert len(found) == 3 * 1801 and found["C0", 0] is None
     assert np.allclose([found["C2", 12 * y] for y in YEARS], CASES[0][2], atol=2e-8)
+
+
+def test_points_can_carry_the_annuity_up_to_them(spark):
+    rates = {"A": [0.03, 0.031, 0.032], "B": [0.032, 0.031, 0.03]}
+    curves = spark.createDataFrame([(dt.date(2024, 1, 31), c, r, [2, 3, 5]) for c, r in rates.items()],
+                                   "value_date date, swap_id string, par_rates array<double>, par_maturities array<int>")
+    points = CV.fit_given_alpha(curves, spark.createDataFrame([], CURVE_SETTINGS), 0.1, horizon=60, step=6, annuity=True).collect()
+    for swap_id in rates:
+        prices = {r.month: r.price for r in points if r.swap_id == swap_id}
+        for r in (r for r in points if r.swap_id == swap_id):
+            assert r.annuity == pytest.approx(sum(prices[m] for m in range(12, r.month + 1, 12)))
+        # A swap that the curve was fitted through is worth its par rate, less 10 basis points.
+        last = next(r for r in points if r.swap_id == swap_id and r.month == 60)
+        assert (1 - last.price) / last.annuity == pytest.approx(rates[swap_id][2] - 0.001)

@@ -117,14 +117,17 @@ POINT = T.StructType([T.StructField("month", T.IntegerType()), T.StructField("sp
 CURVES_PER_FRAME = 1024
 
 
-def _evaluate_batches(keys: tuple[str, ...], horizon: int, step: int):
+def _evaluate_batches(keys: tuple[str, ...], horizon: int, step: int, annuity: bool):
     months = np.arange(0, horizon + 1, step, dtype=np.int32)
+    pays = (months > 0) & (months % 12 == 0)
 
     def points(batch: pa.RecordBatch, curves: list[int], prices: list[np.ndarray], spots: list[np.ndarray]) -> pa.RecordBatch:
         own = pa.array(np.repeat(curves, months.size))
+        sums = [pa.array(np.cumsum(np.where(pays, prices, 0.0), axis=1).ravel())] if annuity else []
         return pa.RecordBatch.from_arrays(
             [*(batch[k].take(own) for k in keys), pa.array(np.tile(months, len(curves))),
-             pa.array(np.concatenate(spots), from_pandas=True), pa.array(np.concatenate(prices))], [*keys, "month", "spot", "price"])
+             pa.array(np.concatenate(spots), from_pandas=True), pa.array(np.concatenate(prices)), *sums],
+            [*keys, "month", "spot", "price", *["annuity"][:len(sums)]])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -148,24 +151,27 @@ def _evaluate_batches(keys: tuple[str, ...], horizon: int, step: int):
 
 
 def evaluate(inputs_with_alpha: DataFrame, settings: DataFrame, *keys: str,
-             horizon: int = HORIZON_MONTHS, step: int = 1) -> DataFrame:
+             horizon: int = HORIZON_MONTHS, step: int = 1, annuity: bool = False) -> DataFrame:
     """Discount prices and spots on every ``step``-th month of 0..horizon, one row per curve and
     month with the input's columns ``keys``.  The points come out complete, so they
     never have to be joined or moved.  Curves whose system is singular give no
-    rows; the spot at month 0 is NULL."""
+    rows; the spot at month 0 is NULL.  With ``annuity`` each row also has the price
+    of 1 paid at the end of every year up to its month (for steps of whole years or parts of one)."""
     ship_package(inputs_with_alpha.sparkSession)
     prepared = spread(with_parameters(inputs_with_alpha, settings), "value_date", "swap_id").select(*keys, *[
         c for c in ("alpha", "par_rates", "par_maturities", *DEFAULTS) if c not in keys])
-    schema = T.StructType([*(prepared.schema[k] for k in keys), *POINT])
-    return prepared.mapInArrow(_evaluate_batches(keys, horizon, step), schema)
+    sums = [T.StructField("annuity", T.DoubleType())] if annuity else []
+    schema = T.StructType([*(prepared.schema[k] for k in keys), *POINT, *sums])
+    return prepared.mapInArrow(_evaluate_batches(keys, horizon, step, annuity), schema)
 
 
 def fit_given_alpha(inputs: DataFrame, settings: DataFrame, alpha: float = 0.1,
-                    horizon: int = HORIZON_MONTHS, step: int = 1) -> DataFrame:
+                    horizon: int = HORIZON_MONTHS, step: int = 1, annuity: bool = False) -> DataFrame:
     """Spot and price on the monthly grid for every curve with a fixed alpha."""
     # One small row per curve; cut here so that the fits are dealt out over all cores.
     inputs = inputs.checkpoint(eager=True)
-    return evaluate(inputs.withColumn("alpha", F.lit(float(alpha))), settings, "value_date", "swap_id", horizon=horizon, step=step)
+    return evaluate(inputs.withColumn("alpha", F.lit(float(alpha))), settings, "value_date", "swap_id",
+                    horizon=horizon, step=step, annuity=annuity)
 
 
 def curves_as_of(keyed: DataFrame, settings: DataFrame, dates: DataFrame, swap_ids: list[str]) -> DataFrame:
@@ -324,12 +330,13 @@ def errors_on_unused_quotes(keyed: DataFrame, settings: DataFrame, alpha: float
     """How far curves fitted through their liquid tenors are from the other quotes of
     the same day, in basis points per curve id and tenor (1 to 150 years)."""
     pair = ["value_date", "swap_id"]
-    liquid = liquid_tenors(keyed.select(*pair).distinct(), settings)
     inputs = curve_inputs(keyed, keyed.select(*pair).distinct(), settings)
-    yearly = fit_given_alpha(inputs, settings, alpha, step=12).where("month > 0")
-    annuity = F.sum("price").over(Window.partitionBy(*pair).orderBy("month"))  # at most 150 rows a curve
-    implied = yearly.select(*pair, (F.col("month") / 12).cast("int").alias("tenor"), ((1 - F.col("price")) / annuity).alias("implied"))
-    unused = with_parameters(keyed.join(liquid, [*pair, "tenor"], "left_anti"), settings)
+    used = F.coalesce(F.array_contains("liquid", F.col("tenor")), F.lit(False))
+    unused = with_parameters(with_liquid_tenors(keyed, settings).where(~used & F.col("tenor").between(1, HORIZON_MONTHS // 12)), settings)
+    yearly = fit_given_alpha(inputs, settings, alpha, step=12, annuity=True).where("month > 0")
+    implied = yearly.select(*pair, (F.col("month") / 12).cast("int").alias("tenor"), ((1 - F.col("price")) / F.col("annuity")).alias("implied"))
+    # Of a curve's 150 years only those that some curve can be tested on are moved.
+    implied = implied.join(F.broadcast(unused.select("tenor").distinct()), "tenor", "left_semi")
     error = (F.col("implied") - (F.col("value").cast("double") - F.col("cra_bps") / 10_000)) * 10_000
     tested = unused.join(implied, [*pair, "tenor"]).select("swap_id", "tenor", error.alias("error"))
     return tested.groupBy("swap_id", "tenor").agg(
